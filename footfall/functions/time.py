@@ -160,3 +160,9 @@ def from_epoch_seconds(seconds: Column | str) -> Column:
 def slot_number(slot: Column | str, minutes: int = SLOT_MINUTES) -> Column:
     """Index of a slot counted from the epoch, so adjacent slots differ by one."""
     return F.floor(epoch_seconds(slot) / (minutes * 60)).cast("long")
+
+
+def local_to_instant(ts: Column | str, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> Column:
+    """The instant (``TIMESTAMP``) of a local wall time at a fixed UTC offset."""
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    return F.timestamp_micros(micros - F.lit(offset_hours * 3600 * 1_000_000))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import occupancy as occ
+from footfall.plans import profiles as prof
 from footfall.plans import weather as wx
 from footfall.sources.tables import Tables
 
@@ -212,3 +213,13 @@ def rainfall_value_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def rainfall_preview(spark: SparkSession, root: str) -> DataFrame:
     """The first five rainfall rows in a fixed order."""
     return wx.preview(Tables(spark, root).rainfall_lake)
+
+
+def similar_sites(spark: SparkSession, root: str) -> DataFrame:
+    """For each site, the three sites whose time-of-day profile correlates best."""
+    return prof.similar_sites(occ.by_time(_facts(spark, root)))
+
+
+def site_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Five k-means clusters of sites by their weekday time-of-day profile."""
+    return prof.profile_clusters(prof.weekday_profiles(_facts(spark, root)))

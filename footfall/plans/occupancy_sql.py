@@ -274,3 +274,20 @@ SELECT site_name, slot, occupancy_pct, group_mean, group_sd,
        (occupancy_pct - group_mean) / group_sd AS z
 FROM grouped WHERE n >= 5 AND group_sd > 0 AND abs(occupancy_pct - group_mean) > 3 * group_sd
 """
+
+SIMILAR_SITES_SQL = FACTS_CTE + """
+, times AS (
+  SELECT site_name, strftime(slot, '%H:%M') AS time_of_day, avg(occupancy_pct) AS mean_pct
+  FROM numeric_facts GROUP BY 1, 2
+), pairs AS (
+  SELECT a.site_name, b.site_name AS other_site, corr(a.mean_pct, b.mean_pct) AS similarity,
+         count(*) AS n_times, var_pop(a.mean_pct) AS var_a, var_pop(b.mean_pct) AS var_b
+  FROM times a JOIN times b ON a.time_of_day = b.time_of_day AND a.site_name <> b.site_name
+  GROUP BY 1, 2
+), top AS (
+  SELECT *, row_number() OVER (PARTITION BY site_name ORDER BY similarity DESC, other_site) AS rank
+  FROM pairs WHERE n_times >= 8 AND var_a > 1e-9 AND var_b > 1e-9
+)
+SELECT site_name, CAST(rank AS INTEGER) AS rank, other_site, similarity, n_times
+FROM top WHERE rank <= 3
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import occupancy as occ
+from footfall.plans import forecast as fc
 from footfall.plans import profiles as prof
 from footfall.plans import weather as wx
 from footfall.sources.tables import Tables
@@ -223,3 +224,8 @@ def similar_sites(spark: SparkSession, root: str) -> DataFrame:
 def site_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Five k-means clusters of sites by their weekday time-of-day profile."""
     return prof.profile_clusters(prof.weekday_profiles(_facts(spark, root)))
+
+
+def occupancy_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Occupancy of the last seven days predicted from earlier weeks and the rain."""
+    return fc.forecast(occupancy_weather(spark, root))

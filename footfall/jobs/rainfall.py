@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import responses as rsp
+from footfall.plans import catchments as ct
 from footfall.plans import rainfall as rf
 from footfall.sources.tables import Tables
 
@@ -105,3 +106,8 @@ def rainfall_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Rainfall per site and slot from the nearest station that reported in that slot."""
     t = Tables(spark, root)
     return rf.rainfall_with_fallback(t.venues, t.rain_responses)
+
+
+def station_catchments(spark: SparkSession, root: str) -> DataFrame:
+    """Voronoi catchment polygon of every rain station per run date, clipped to the network box."""
+    return ct.catchments(Tables(spark, root).rain_responses)

@@ -9,8 +9,9 @@ outside those cubes is farther than one cube side:
   and keeps only answers that lie within one cube side (they are provably the
   nearest); the other query points are retried with cubes twice as large,
   until cubes span the Earth. The query table is checkpointed once to
-  reliable storage so its row ids are stable; each round is persisted, so a
-  lost executor recomputes at most the rounds it held, from that checkpoint.
+  reliable storage so its row ids are stable, and each round's retries are
+  checkpointed too, so the plan stays linear in the rounds and a lost
+  executor recomputes at most one round.
 * :func:`pairs_within` uses cubes of the search radius and one join.
 
 Targets are broadcast when their row count is under ``broadcast_max_rows``
@@ -31,8 +32,9 @@ from footfall.functions.geo import (
     cell_of,
     chord_squared,
     ecef,
-    geodesic_distance,
+    ecef_sql,
     neighbour_cells,
+    with_geodesic_distance,
 )
 from footfall.session import ensure_checkpoint_dir
 
@@ -93,6 +95,7 @@ def nearest_target(
         targets.filter(F.col(target_lat).isNotNull() & F.col(target_lon).isNotNull())
         .select(*group_cols, order_col, *payload_cols, target_lat, target_lon)
         .withColumn("_tp", ecef(target_lat, target_lon))
+        .persist()
     )
     stats = t.agg(
         F.count(F.lit(1)).alias("n"),
@@ -115,22 +118,30 @@ def nearest_target(
     size = float(start_m)
     while n_targets:
         last = size >= EARTH_SPAN_M
-        cand = remaining.withColumn("_cell", F.explode(neighbour_cells(F.col("_qp"), size)))
+        cand = remaining.withColumn("_cell", F.explode(neighbour_cells("_qp", size)))
         cubes = _maybe_broadcast(
-            t.withColumn("_cell", cell_of(F.col("_tp"), size)), n_targets, broadcast_max_rows
+            t.withColumn("_cell", cell_of("_tp", size)), n_targets, broadcast_max_rows
         )
-        pairs = cand.join(cubes, [*group_cols, "_cell"]).withColumn(
-            "_d2", chord_squared(F.col("_qp"), F.col("_tp"))
+        # A left join keeps queries whose cubes hold no target; they rank last and retry.
+        pairs = cand.join(cubes, [*group_cols, "_cell"], "left").withColumn(
+            "_d2", chord_squared("_qp", "_tp")
         )
-        rank = Window.partitionBy("_qid").orderBy("_d2", order_col)
-        best = pairs.withColumn("_rn", F.row_number().over(rank)).filter(F.col("_rn") == 1)
+        rank = Window.partitionBy("_qid").orderBy(F.col("_d2").asc_nulls_last(), order_col)
+        found = F.col("_d2").isNotNull()
         if not last:
-            best = best.filter(F.col("_d2") <= size * size)
-        best = best.select("_qid", *payload_cols, target_lat, target_lon).persist()
-        rounds.append(best)
+            found = found & (F.col("_d2") <= size * size)
+        top = (
+            pairs.withColumn("_rn", F.row_number().over(rank)).filter(F.col("_rn") == 1)
+            .select("_qid", *group_cols, "_qp", *payload_cols, target_lat, target_lon,
+                    found.alias("_found"))
+            .persist()
+        )
+        rounds.append(top.filter("_found").select("_qid", *payload_cols, target_lat, target_lon))
         if last:
             break
-        remaining = remaining.join(best.select("_qid"), "_qid", "left_anti").persist()
+        # Both the answers and the retries come from ``top`` alone, so the plan grows
+        # linearly with the rounds; the retries are written out to cut the lineage.
+        remaining = top.filter(~F.col("_found")).select("_qid", *group_cols, "_qp").checkpoint()
         if remaining.isEmpty():
             break
         size *= 2
@@ -140,9 +151,7 @@ def nearest_target(
         rounds = [empty.withColumn("_qid", F.lit(None).cast("long"))]
     winners = reduce(DataFrame.unionByName, rounds)
     out = q.join(winners, "_qid", "left")
-    out = out.withColumn(
-        "distance_m", geodesic_distance(query_lat, query_lon, target_lat, target_lon)
-    )
+    out = with_geodesic_distance(out, query_lat, query_lon, target_lat, target_lon)
     return out.drop("_qid", target_lat, target_lon)
 
 
@@ -163,13 +172,11 @@ def pairs_within(
     """
     on = on or []
     lp = left.filter(F.col(left_lat).isNotNull() & F.col(left_lon).isNotNull()).withColumn(
-        "_cell", F.explode(neighbour_cells(ecef(left_lat, left_lon), radius_m))
+        "_cell", F.explode(neighbour_cells(ecef_sql(left_lat, left_lon), radius_m))
     )
     rp = right.filter(F.col(right_lat).isNotNull() & F.col(right_lon).isNotNull()).withColumn(
-        "_cell", cell_of(ecef(right_lat, right_lon), radius_m)
+        "_cell", cell_of(ecef_sql(right_lat, right_lon), radius_m)
     )
     joined = lp.join(rp, [*on, "_cell"]).drop("_cell")
-    joined = joined.withColumn(
-        "distance_m", geodesic_distance(left_lat, left_lon, right_lat, right_lon)
-    )
+    joined = with_geodesic_distance(joined, left_lat, left_lon, right_lat, right_lon)
     return joined.filter(F.col("distance_m") <= radius_m)

@@ -8,6 +8,8 @@ winner's name, and aligns the day's readings to half-hour slots.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,21 +23,41 @@ from footfall.operators.nearest import nearest_target
 MAX_GROUP_KEYS = 200_000
 
 
+def _sql_literal(v) -> str:
+    """Spark SQL literal text for a calendar key value."""
+    if v is None:
+        return "NULL"
+    if isinstance(v, dt.datetime):
+        return f"TIMESTAMP_NTZ'{v.isoformat(sep=' ')}'"
+    if isinstance(v, dt.date):
+        return f"DATE'{v.isoformat()}'"
+    if isinstance(v, (int, float)):
+        return repr(v)
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def with_group_keys(points: DataFrame, keys: DataFrame) -> DataFrame:
     """Every row of ``points`` once per row of the small calendar table ``keys``.
 
     ``keys`` must hold at most :data:`MAX_GROUP_KEYS` rows (checked); its rows
-    are attached as a literal array and exploded, so the large side
-    is never shuffled or broadcast.
+    are attached as one literal array (written as SQL text, a single call
+    into the JVM) and exploded, so the large side is never shuffled or
+    broadcast. The output has one row per point and key by definition.
     """
     rows = keys.limit(MAX_GROUP_KEYS + 1).collect()
     if len(rows) > MAX_GROUP_KEYS:
         raise ValueError(f"more than {MAX_GROUP_KEYS} group keys; calendar bound exceeded")
     cols = keys.columns
-    literal = F.array(*[
-        F.struct(*[F.lit(r[c]).alias(c) for c in cols]) for r in rows
-    ]) if rows else F.array().cast(f"array<struct<{','.join(f'{c}:string' for c in cols)}>>")
-    return points.select("*", F.explode(literal).alias("_g")).select(
+    types = {f.name: f.dataType.simpleString() for f in keys.schema.fields}
+    fields = ", ".join(f"'{c}', CAST(NULL AS {types[c]})" for c in cols)
+    structs = [
+        "named_struct(" + ", ".join(
+            f"'{c}', CAST({_sql_literal(r[c])} AS {types[c]})" for c in cols) + ")"
+        for r in rows
+    ]
+    literal = (f"array({', '.join(structs)})" if rows
+               else f"filter(array(named_struct({fields})), x -> false)")
+    return points.select("*", F.explode(F.expr(literal)).alias("_g")).select(
         *points.columns, *[F.col("_g")[c].alias(c) for c in cols]
     )
 
@@ -64,7 +86,7 @@ def station_assignment(venues: DataFrame, responses: DataFrame) -> DataFrame:
     sites = venues.select("site_name", "latitude", "longitude").distinct()
     queries = with_group_keys(sites, run_dates)
     out = nearest_target(
-        queries, usable_stations(lists),
+        queries, usable_stations(lists).persist(),
         group_cols=["run_date"],
         payload_cols=["station_id", "station_name", "station_pos"],
         order_col="station_pos",
@@ -233,7 +255,8 @@ def rainfall_with_fallback(venues: DataFrame, responses: DataFrame) -> DataFrame
         .groupBy("run_date", "slot", "station_id")
         .agg(F.max("value").alias("value"))
     )
-    reporting = reads.join(stations, ["run_date", "station_id"])
+    # Bounded by stations x slots x days; reused by the key list and every search round.
+    reporting = reads.join(stations, ["run_date", "station_id"]).persist()
     slots = reporting.select("run_date", "slot").distinct()
     sites = venues.select("site_name", "latitude", "longitude").distinct().filter(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()

@@ -154,6 +154,19 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
+def spread_thin_input(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned by ``key`` over all cores when its scan gives fewer tasks.
+
+    Parsing is CPU-bound per row. A large input already arrives in many
+    splits and is left as it is (no shuffle); a small input stored as one
+    file or row group would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def extract_cards(pages: DataFrame, ready_only: bool = False) -> DataFrame:
     """Cards and rejects of ``pages`` (``page_id``, ``captured_at``, ``html``).
 
@@ -167,7 +180,7 @@ def extract_cards(pages: DataFrame, ready_only: bool = False) -> DataFrame:
     )
     if ready_only:
         src = src.filter(F.col("html").contains("</html>") & F.col("html").contains(BADGE_CLASS))
-    cards = src.mapInPandas(_extract, CARD_SCHEMA)
+    cards = spread_thin_input(src, "page_id").mapInPandas(_extract, CARD_SCHEMA)
     return cards.select(
         "page_id", "card_pos", "site_name", "badge", "reason",
         F.timestamp_micros("captured_us").alias("captured_at"),

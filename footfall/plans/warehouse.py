@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,11 +85,30 @@ def refresh_table(spark: SparkSession, spec: TableSpec, lake_prefix: str, table_
     if not lake_has_files(spark, lake_prefix):
         return LoadReport(0, existing.distinct().count(), 0, False)
     incoming = scan_lake(spark, lake_prefix, lake_schema or spec.schema).select(*spec.columns)
-    n_incoming = incoming.count()
-    n_existing = existing.distinct().count()
-    merged = spec.with_partition(merge_distinct(existing, incoming, spec.columns))
-    n_written = replace_table(merged, table_path, partition_by=[spec.partition_col])
-    return LoadReport(n_incoming, n_existing, n_written, n_written > 0)
+    # One aggregation gives the merged rows and, observed during the write, all
+    # three figures: each distinct row knows whether the table held it and how
+    # many lake rows carried it.
+    per_row = _tagged_rows(existing, incoming, spec.columns)
+    figures = Observation("load_figures")
+    merged = per_row.observe(
+        figures,
+        F.coalesce(F.sum("_lake"), F.lit(0)).cast("long").alias("n_incoming"),
+        F.count(F.when(F.col("_in_table") == 1, True)).alias("n_existing"),
+    )
+    n_written = replace_table(spec.with_partition(merged), table_path,
+                              partition_by=[spec.partition_col])
+    got = figures.get
+    return LoadReport(got["n_incoming"], got["n_existing"], n_written, n_written > 0)
+
+
+def _tagged_rows(existing: DataFrame, incoming: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct rows of table and lake, with ``_in_table`` (0/1) and ``_lake`` (lake copies)."""
+    tagged = existing.select(*columns, F.lit(1).alias("_in_table"), F.lit(0).alias("_lake")) \
+        .unionByName(incoming.select(*columns, F.lit(0).alias("_in_table"),
+                                     F.lit(1).alias("_lake")))
+    return tagged.groupBy(*columns).agg(
+        F.max("_in_table").alias("_in_table"), F.sum("_lake").alias("_lake")
+    )
 
 
 def load_counts(existing: DataFrame, incoming: DataFrame, columns: list[str]) -> DataFrame:
@@ -98,13 +117,7 @@ def load_counts(existing: DataFrame, incoming: DataFrame, columns: list[str]) ->
     Computed in one aggregation over the tagged union, so nulls compare equal
     exactly as in the load itself.
     """
-    tagged = existing.select(*columns, F.lit(1).alias("_in_table"), F.lit(0).alias("_lake")) \
-        .unionByName(incoming.select(*columns, F.lit(0).alias("_in_table"),
-                                     F.lit(1).alias("_lake")))
-    per_row = tagged.groupBy(*columns).agg(
-        F.max("_in_table").alias("_in_table"), F.sum("_lake").alias("_lake")
-    )
-    totals = per_row.agg(
+    totals = _tagged_rows(existing, incoming, columns).agg(
         F.sum("_lake").cast("long").alias("n_incoming"),
         F.count(F.when(F.col("_in_table") == 1, True)).alias("n_existing"),
         F.count(F.lit(1)).alias("n_written"),

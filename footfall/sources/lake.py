@@ -13,7 +13,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,21 +85,22 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) ->
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace the table at ``path`` with ``df`` via a staged copy; returns rows written.
 
-    The rows are first written to a fresh folder under the checkpoint folder,
-    counted there, and copied over the table only when there is at least one
-    row (an empty result leaves the table untouched). The staged copy is
-    removed once the table is in place.
+    The rows are first written to a fresh folder under the checkpoint folder
+    (counted on the way by an observation, without a second pass) and copied
+    over the table only when there is at least one row (an empty result
+    leaves the table untouched). The staged copy is removed once the table
+    is in place.
     """
     spark = df.sparkSession
     staged = scratch_path(spark, "staged-table")
-    writer = df.write.mode("errorifexists")
+    seen = Observation("staged_rows")
+    writer = df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staged)
-    staged_df = spark.read.schema(df.schema).parquet(staged)
-    n = staged_df.count()
+    n = seen.get["n"]
     if n:
-        out = staged_df.write.mode("overwrite")
+        out = spark.read.schema(df.schema).parquet(staged).write.mode("overwrite")
         if partition_by:
             out = out.partitionBy(*partition_by)
         out.parquet(path)

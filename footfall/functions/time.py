@@ -52,7 +52,9 @@ def parse_instant_text(text: Column | str, offset_hours: int = LOCAL_UTC_OFFSET_
 def parse_wall_time(text: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as ``TIMESTAMP_NTZ``; null for any other form or an impossible date."""
     text = _col(text)
-    parts = [F.regexp_extract(text, WALL_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
+    # Once the whole form matches, every field sits at a fixed position.
+    parts = [F.substring(text, pos, width).cast("int")
+             for pos, width in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     ok = text.rlike(WALL_TIME_PATTERN)
     return F.when(ok, F.try_make_timestamp_ntz(*parts))
 
@@ -60,7 +62,7 @@ def parse_wall_time(text: Column | str) -> Column:
 def parse_date_prefix(text: Column | str) -> Column:
     """The valid ``yyyy-MM-dd`` date that a text begins with, else null."""
     text = _col(text)
-    parts = [F.regexp_extract(text, DATE_PREFIX_PATTERN, i).cast("int") for i in range(1, 4)]
+    parts = [F.substring(text, pos, width).cast("int") for pos, width in ((1, 4), (6, 2), (9, 2))]
     ok = text.rlike(DATE_PREFIX_PATTERN)
     zero = F.lit(0)
     return F.when(ok, F.to_date(F.try_make_timestamp_ntz(*parts, zero, zero, zero)))
@@ -91,18 +93,24 @@ def round_to_slot(ts: Column | str, minutes: int = SLOT_MINUTES) -> Column:
     """Round a wall time to the nearest slot; an exact tie goes to the even slot of the day.
 
     07:15 gives 07:00 and 07:45 gives 08:00; 23:45 gives 00:00 of the next
-    day. The arithmetic is exact (decimal microseconds), so 07:15:00.000001
-    rounds up. ``minutes`` must divide a day into an even number of slots.
+    day. The arithmetic is exact (integer microseconds of the day), so
+    07:15:00.000001 rounds up. ``minutes`` must divide a day into an even
+    number of slots.
     """
     if (24 * 60) % minutes or ((24 * 60) // minutes) % 2:
         raise ValueError("slot width must divide a day into an even number of slots")
     ts = _col(ts)
-    seconds = (
-        (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("decimal(12,6)")
-        + F.extract(F.lit("SECOND"), ts)
+    width = minutes * 60 * 1_000_000
+    day = midnight(ts)
+    into_day = F.timestamp_diff("MICROSECOND", day, ts)
+    rest = into_day % width
+    whole = ((into_day - rest) / width).cast("long")
+    index = whole + (
+        F.when(rest * 2 > width, F.lit(1))
+        .when(rest * 2 == width, whole % 2)
+        .otherwise(F.lit(0))
     )
-    index = F.bround(seconds / F.lit(minutes * 60).cast("decimal(12,6)"), 0).cast("int")
-    return midnight(ts) + F.make_dt_interval(F.lit(0), F.lit(0), index * minutes, F.lit(0))
+    return F.timestamp_add("MICROSECOND", index * width, day)
 
 
 def time_of_day(ts: Column | str) -> Column:

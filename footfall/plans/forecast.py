@@ -89,7 +89,7 @@ def forecast(ow: DataFrame, test_days: int = 7, min_rain_rows: int = 20) -> Data
 
 
 def seasonal_mean_baseline(ow: DataFrame, test_days: int = 7) -> DataFrame:
-    """The reference forecast: training mean per site, weekday and time of day.
+    """The baseline forecast: training mean per site, weekday and time of day.
 
     Falls back to the site's training mean, then the overall one. Used to
     judge :func:`forecast`.

@@ -79,6 +79,6 @@ def assert_same_rows(spark_df, ref: pd.DataFrame, digits: int = 6) -> None:
     cols = spark_df.columns
     got = rows_of(spark_rows(spark_df), cols, digits)
     want = rows_of(ref, cols, digits)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, the SQL gives {len(want)}"
     for a, b in zip(got, want):
         assert a == b, f"row differs:\n  spark {a}\n  sql   {b}"

@@ -229,3 +229,14 @@ def site_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
 def occupancy_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Occupancy of the last seven days predicted from earlier weeks and the rain."""
     return fc.forecast(occupancy_weather(spark, root))
+
+
+def site_capacity_pressure(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly share of each site's collection-hour captures at 80 percent or more."""
+    return occ.capacity_pressure(_facts(spark, root))
+
+
+def rain_onset_response(spark: SparkSession, root: str) -> DataFrame:
+    """Occupancy just before and just after rain starts, per site."""
+    t = Tables(spark, root)
+    return wx.rain_onset_response(occ.facts(t.occupancy_store, t.occupancy_lake), t.rainfall_lake)

@@ -39,7 +39,8 @@ from footfall.functions.geo import (
 from footfall.session import ensure_checkpoint_dir
 
 DEFAULT_START_M = 2_000.0
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+# About 120 bytes per target row, so a broadcast stays under about 24 MB.
+DEFAULT_BROADCAST_MAX_ROWS = 200_000
 
 
 def _maybe_broadcast(df: DataFrame, n_rows: int, limit: int) -> DataFrame:

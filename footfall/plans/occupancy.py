@@ -524,3 +524,13 @@ def audit_sample(f: DataFrame, per_site: int = 20, seed: int = 0) -> DataFrame:
     return keyed.withColumn("_rn", F.row_number().over(w)).filter(
         F.col("_rn") <= per_site
     ).select(*FACT_COLS)
+
+
+def capacity_pressure(f: DataFrame, threshold: int = 80) -> DataFrame:
+    """Per site and ISO week: numeric facts in the collection hours and the share at ``threshold``+."""
+    rows = captures_in_window(numeric(f)).select(
+        "site_name", tm.iso_week_start("slot").alias("week_start"), "occupancy_pct")
+    return rows.groupBy("site_name", "week_start").agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        F.count(F.when(F.col("occupancy_pct") >= threshold, True)).alias("n_pressed"),
+    ).withColumn("pressed_share", F.col("n_pressed") / F.col("n_obs"))

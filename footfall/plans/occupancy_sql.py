@@ -291,3 +291,12 @@ SIMILAR_SITES_SQL = FACTS_CTE + """
 SELECT site_name, CAST(rank AS INTEGER) AS rank, other_site, similarity, n_times
 FROM top WHERE rank <= 3
 """
+
+SITE_CAPACITY_PRESSURE_SQL = FACTS_CTE + """
+SELECT site_name, CAST(date_trunc('week', slot) AS DATE) AS week_start,
+       count(*) AS n_obs, count(*) FILTER (WHERE occupancy_pct >= 80) AS n_pressed,
+       count(*) FILTER (WHERE occupancy_pct >= 80) / count(*) AS pressed_share
+FROM numeric_facts
+WHERE hour(slot) * 60 + minute(slot) BETWEEN 420 AND 1350
+GROUP BY 1, 2
+"""

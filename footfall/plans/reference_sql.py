@@ -35,6 +35,8 @@ def reference_sql() -> dict[str, str]:
         "venues_never_captured": o.VENUES_NEVER_CAPTURED_SQL,
         "occupancy_anomalies": o.OCCUPANCY_ANOMALIES_SQL,
         "similar_sites": o.SIMILAR_SITES_SQL,
+        "site_capacity_pressure": o.SITE_CAPACITY_PRESSURE_SQL,
+        "rain_onset_response": x.RAIN_ONSET_RESPONSE_SQL,
         "occupancy_weather": x.OCCUPANCY_WEATHER_SQL,
         "rain_effect": x.RAIN_EFFECT_SQL,
         "occupancy_by_rain_and_time": x.OCCUPANCY_BY_RAIN_AND_TIME_SQL,

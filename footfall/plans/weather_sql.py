@@ -94,3 +94,18 @@ SELECT DISTINCT site_name, nearest_station, value, slot FROM rainfall_lake
 """
 
 STREAM_RAINFALL_MERGE_SQL = REFRESH_RAINFALL_TABLE_SQL
+
+RAIN_ONSET_RESPONSE_SQL = FACTS_CTE + SLOT_RAIN_CTE + """
+, onsets AS (
+  SELECT r.site_name, r.slot FROM slot_rain r JOIN slot_rain p
+    ON p.site_name = r.site_name AND p.slot = r.slot - INTERVAL 30 MINUTES
+  WHERE r.rain_mm > 0 AND p.rain_mm = 0
+)
+SELECT o.site_name, count(*) AS n_onsets,
+       avg(b.occupancy_pct) AS mean_before, avg(a.occupancy_pct) AS mean_after,
+       avg(a.occupancy_pct - b.occupancy_pct) AS mean_change
+FROM onsets o
+JOIN numeric_facts b ON b.site_name = o.site_name AND b.slot = o.slot - INTERVAL 30 MINUTES
+JOIN numeric_facts a ON a.site_name = o.site_name AND a.slot = o.slot + INTERVAL 30 MINUTES
+GROUP BY 1
+"""

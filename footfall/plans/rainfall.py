@@ -102,9 +102,9 @@ def station_assignment(venues: DataFrame, responses: DataFrame) -> DataFrame:
 def site_rainfall(venues: DataFrame, responses: DataFrame, match_on: str = "name") -> DataFrame:
     """Rainfall readings of each site's nearest station per run date, aligned to slots.
 
-    ``match_on='name'`` attaches every listed station sharing the winner's
-    name (the published behaviour); ``match_on='id'`` attaches only the winner
-    and adds its ``station_id``. Each attached station without readings, and
+    ``match_on='name'`` (the default) attaches every listed station sharing
+    the winner's name; ``match_on='id'`` attaches only the winner and adds
+    its ``station_id``. Each attached station without readings, and
     each site without a station, gives one row with null value and slot.
     Rows are distinct.
     """

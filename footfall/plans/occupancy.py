@@ -239,17 +239,16 @@ def jumps(f: DataFrame) -> DataFrame:
 
 def stale_sites(f: DataFrame) -> DataFrame:
     """Sites whose latest numeric fact is more than 24 hours older than the newest overall."""
-    latest = numeric(f).groupBy("site_name").agg(F.max("slot").alias("last_slot"))
-    newest = latest.agg(F.max("last_slot").alias("_t"))
-    # One-row side: joined on a constant key so the plan stays an equi-join.
-    joined = latest.withColumn("_k", F.lit(1)).join(
-        F.broadcast(newest.withColumn("_k", F.lit(1))), "_k"
-    )
-    return joined.filter(
-        F.col("last_slot") < F.col("_t") - F.expr("INTERVAL 24 HOURS")
-    ).select(
-        "site_name", "last_slot",
-        (tm.minutes_between(F.col("_t"), F.col("last_slot")) / 60.0).alias("hours_behind"),
+    latest = numeric(f).groupBy("site_name").agg(F.max("slot").alias("last_slot")).persist()
+    # One value: the newest slot overall, read once and used as a literal.
+    newest = latest.agg(F.max("last_slot")).first()[0]
+    if newest is None:
+        return latest.select("site_name", "last_slot",
+                             F.lit(None).cast("double").alias("hours_behind")).limit(0)
+    t = F.lit(newest).cast("timestamp_ntz")
+    return latest.filter(F.col("last_slot") < t - F.expr("INTERVAL 24 HOURS")).select(
+        "site_name", "last_slot", (tm.minutes_between(t, F.col("last_slot")) / 60.0)
+        .alias("hours_behind"),
     )
 
 

@@ -59,3 +59,31 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of a stored table ``name`` under a data folder."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def cluster_settings(executor_cores_total: int) -> dict[str, str]:
+    """Settings the jobs are sized for on a large cluster (pass to the session builder).
+
+    * Shuffles start with about three partitions per core and adaptive
+      execution coalesces them towards 128 MB each, so a stage neither
+      spills nor leaves cores idle whatever the input size.
+    * Skewed partitions (one site can hold a large share of raw rows) are
+      split by adaptive skew-join handling; aggregations combine map-side
+      first, so raw hot keys never travel whole.
+    * Scan splits of 128 MB keep page parsing (CPU-bound, about 7 KB of HTML
+      per row) at a few tens of thousands of pages per task.
+    * Automatic broadcast stays at 32 MB; the spatial joins broadcast their
+      targets only below a counted row limit.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(200, 3 * executor_cores_total)),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "5000",
+    }

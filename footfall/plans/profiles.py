@@ -4,12 +4,12 @@ A site's profile is its mean occupancy per half-hour time of day.
 
 :func:`similar_sites` needs a correlation for every ordered pair of sites,
 but never materialises the pairs. Sites are hashed into blocks of about
-``block_size`` sites; each (left block, right block) pair is one task that
-pivots its sites into dense time-of-day matrices and gets every pair's sums
-over their common times from six matrix products (NumPy), keeping only each
-left site's best ``k``. A task holds at most two blocks (bounded by
+``block_size`` sites; each pair of blocks (left <= right) is one task that
+builds dense time-of-day matrices and gets every pair's sums over their
+common times from six matrix products (NumPy), keeping only each site's best
+``k`` in the other block. A task holds at most two blocks (bounded by
 ``block_size`` × 48 values), and the candidates per site are ``k`` per block,
-so nothing grows with the square of the number of sites.
+so no table of all pairs is ever built.
 
 :func:`profile_clusters` runs k-means (Spark ML) on 32-value weekday profiles
 and then polishes its answer with Lloyd steps written as DataFrame
@@ -43,56 +43,65 @@ def _slot_index(time_of_day: F.Column) -> F.Column:
 
 
 _PAIR_SCHEMA = "site_name string, other_site string, similarity double, n_times long"
+_PAIR_COLS = ["site_name", "other_site", "similarity", "n_times"]
+
+
+def _top_pairs(lx, lm, lnames, rx, rm, rnames, k: int, min_common: int) -> list[tuple]:
+    """Each left site's best ``k`` right sites by Pearson correlation over common times."""
+    n = lm @ rm.T
+    sx = lx @ rm.T
+    sy = lm @ rx.T
+    sxx = (lx * lx) @ rm.T
+    syy = lm @ (rx * rx).T
+    sxy = lx @ rx.T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        vx = sxx - sx * sx / n
+        vy = syy - sy * sy / n
+        cov = sxy - sx * sy / n
+        corr = cov / np.sqrt(vx * vy)
+    # A variance that is zero up to rounding (all common values equal) is zero.
+    flat_x = vx <= 1e-9 * np.maximum(sxx, 1.0)
+    flat_y = vy <= 1e-9 * np.maximum(syy, 1.0)
+    ok = (n >= min_common) & ~flat_x & ~flat_y & np.isfinite(corr)
+    ok &= lnames[:, None] != rnames[None, :]
+    corr = np.clip(corr, -1.0, 1.0)
+    out = []
+    for i in range(len(lnames)):
+        js = np.nonzero(ok[i])[0]
+        if js.size == 0:
+            continue
+        order = sorted(js, key=lambda j: (-corr[i, j], rnames[j]))[:k]
+        out.extend((lnames[i], rnames[j], float(corr[i, j]), int(round(n[i, j]))) for j in order)
+    return out
 
 
 def _block_pair_top(k: int, min_common: int):
-    """Per block pair: the best ``k`` right sites of every left site by correlation."""
+    """Per block pair (left <= right): the best ``k`` partners in the other block, both ways."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["side"] == 0]
         right = pdf[pdf["side"] == 1]
         if left.empty or right.empty:
-            return pd.DataFrame(columns=["site_name", "other_site", "similarity", "n_times"])
+            return pd.DataFrame(columns=_PAIR_COLS)
         lx, lm, lnames = _dense(left)
         rx, rm, rnames = _dense(right)
-        n = lm @ rm.T
-        sx = lx @ rm.T
-        sy = lm @ rx.T
-        sxx = (lx * lx) @ rm.T
-        syy = lm @ (rx * rx).T
-        sxy = lx @ rx.T
-        with np.errstate(divide="ignore", invalid="ignore"):
-            vx = sxx - sx * sx / n
-            vy = syy - sy * sy / n
-            cov = sxy - sx * sy / n
-            corr = cov / np.sqrt(vx * vy)
-        # A variance that is zero up to rounding (all common values equal) is zero.
-        flat_x = vx <= 1e-9 * np.maximum(sxx, 1.0)
-        flat_y = vy <= 1e-9 * np.maximum(syy, 1.0)
-        ok = (n >= min_common) & ~flat_x & ~flat_y & np.isfinite(corr)
-        ok &= lnames[:, None] != rnames[None, :]
-        corr = np.clip(corr, -1.0, 1.0)
-        out = []
-        for i in range(len(lnames)):
-            js = np.nonzero(ok[i])[0]
-            if js.size == 0:
-                continue
-            order = sorted(js, key=lambda j: (-corr[i, j], rnames[j]))[:k]
-            for j in order:
-                out.append((lnames[i], rnames[j], float(corr[i, j]), int(round(n[i, j]))))
-        return pd.DataFrame(out, columns=["site_name", "other_site", "similarity", "n_times"])
+        out = _top_pairs(lx, lm, lnames, rx, rm, rnames, k, min_common)
+        if pdf["bl"].iloc[0] != pdf["br"].iloc[0]:
+            out += _top_pairs(rx, rm, rnames, lx, lm, lnames, k, min_common)
+        return pd.DataFrame(out, columns=_PAIR_COLS)
 
     return run
 
 
 def _dense(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sites × 48 value and presence matrices, values centred on each site's mean."""
-    names, codes = np.unique(part["site_name"].to_numpy(dtype=object), return_inverse=True)
+    names = part["site_name"].to_numpy(dtype=object)
     x = np.zeros((len(names), SLOTS_IN_DAY))
     m = np.zeros((len(names), SLOTS_IN_DAY))
-    idx = part["slot_index"].to_numpy(dtype=np.int64)
-    x[codes, idx] = part["mean_pct"].to_numpy(dtype=np.float64)
-    m[codes, idx] = 1.0
+    for row, (idx, vals) in enumerate(zip(part["slots"], part["values"])):
+        idx = np.asarray(idx, dtype=np.int64)
+        x[row, idx] = np.asarray(vals, dtype=np.float64)
+        m[row, idx] = 1.0
     # Pearson correlation ignores shifts; centring keeps the sums small and exact.
     centre = (x * m).sum(axis=1) / np.maximum(m.sum(axis=1), 1.0)
     x = (x - centre[:, None]) * m
@@ -100,7 +109,7 @@ def _dense(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def similar_sites(times: DataFrame, k: int = 3, min_common: int = 8,
-                  block_size: int = 512) -> DataFrame:
+                  block_size: int = 2048) -> DataFrame:
     """For each site, the ``k`` sites whose time-of-day mean profile correlates best.
 
     ``times`` holds ``site_name``, ``time_of_day`` (``HH:mm``) and ``mean_pct``
@@ -108,21 +117,25 @@ def similar_sites(times: DataFrame, k: int = 3, min_common: int = 8,
     least ``min_common`` times and neither is constant over them; similarity
     is the Pearson correlation over the shared times. Ties go to the smaller
     other site name.
+
+    Each site travels as one row (at most 48 values) to the block pairs it
+    belongs to; only pairs with left block <= right block exist, and each
+    computes both directions, so a site is copied ``n_blocks + 1`` times.
     """
-    profile = times.filter(F.col("mean_pct").isNotNull()).select(
-        "site_name", _slot_index(F.col("time_of_day")).alias("slot_index"),
-        F.col("mean_pct").cast("double").alias("mean_pct"),
+    profile = times.filter(F.col("mean_pct").isNotNull()).groupBy("site_name").agg(
+        F.collect_list(_slot_index(F.col("time_of_day"))).alias("slots"),
+        F.collect_list(F.col("mean_pct").cast("double")).alias("values"),
     )
-    n_sites = profile.select("site_name").distinct().count()
+    n_sites = profile.count()
     n_blocks = max(1, math.ceil(n_sites / block_size))
     block = F.pmod(F.xxhash64("site_name"), F.lit(n_blocks)).cast("int")
-    others = F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    last = F.lit(n_blocks - 1)
     as_left = profile.select(
-        "*", block.alias("bl"), F.explode(others).alias("br"), F.lit(0).alias("side")
-    )
+        "*", block.alias("bl"), F.explode(F.sequence(block, last)).alias("br"),
+        F.lit(0).alias("side"))
     as_right = profile.select(
-        "*", F.explode(others).alias("bl"), block.alias("br"), F.lit(1).alias("side")
-    )
+        "*", F.explode(F.sequence(F.lit(0), block)).alias("bl"), block.alias("br"),
+        F.lit(1).alias("side"))
     candidates = (
         as_left.unionByName(as_right)
         .groupBy("bl", "br")

@@ -111,3 +111,8 @@ def rainfall_with_fallback(spark: SparkSession, root: str) -> DataFrame:
 def station_catchments(spark: SparkSession, root: str) -> DataFrame:
     """Voronoi catchment polygon of every rain station per run date, clipped to the network box."""
     return ct.catchments(Tables(spark, root).rain_responses)
+
+
+def rain_request_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Every expected half-hour rainfall request per run date, with stored counts and output key."""
+    return rf.request_schedule(Tables(spark, root).rain_responses)

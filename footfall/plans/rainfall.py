@@ -269,3 +269,30 @@ def rainfall_with_fallback(venues: DataFrame, responses: DataFrame) -> DataFrame
         order_col="station_pos",
     )
     return out.select("run_date", "site_name", "slot", "station_id", "distance_m", "value")
+
+
+# Request time parameter: local wall time in ISO-8601 form without an offset.
+REQUEST_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+# Object key of a run date's site rainfall file.
+DAILY_OBJECT_KEY = "rainfall/rainfall_%s.parquet"
+
+
+def request_schedule(responses: DataFrame) -> DataFrame:
+    """The half-hour requests (07:00-22:30) of every run date, with what is stored for each.
+
+    One row per run date and expected request: the request time as a
+    parameter text, how many stored responses carry that time (any status),
+    and the object key the day's rainfall file is written under. A
+    collector or backfill works through the rows with ``n_stored = 0``.
+    """
+    stored = responses.groupBy("run_date", "requested_at").agg(
+        F.count(F.lit(1)).alias("n_stored"))
+    expected = responses.select("run_date").distinct().select(
+        "run_date", F.explode(tm.day_slots("run_date")).alias("requested_at"))
+    return expected.join(stored, ["run_date", "requested_at"], "left").select(
+        "run_date", "requested_at",
+        F.date_format("requested_at", REQUEST_TIME_FORMAT).alias("request_time"),
+        F.coalesce("n_stored", F.lit(0)).alias("n_stored"),
+        F.format_string(DAILY_OBJECT_KEY, F.date_format("run_date", "yyyy-MM-dd"))
+        .alias("output_key"),
+    )

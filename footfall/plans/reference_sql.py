@@ -45,6 +45,7 @@ def reference_sql() -> dict[str, str]:
         "rain_episodes": x.RAIN_EPISODES_SQL,
         "rainfall_value_conflicts": x.RAINFALL_VALUE_CONFLICTS_SQL,
         "rainfall_preview": x.RAINFALL_PREVIEW_SQL,
+        "rain_request_schedule": x.RAIN_REQUEST_SCHEDULE_SQL,
         "refresh_rainfall_table": x.REFRESH_RAINFALL_TABLE_SQL,
         "stream_rainfall_merge": x.STREAM_RAINFALL_MERGE_SQL,
         "refresh_occupancy_table": w.REFRESH_OCCUPANCY_TABLE_SQL,

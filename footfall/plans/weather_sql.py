@@ -109,3 +109,18 @@ JOIN numeric_facts b ON b.site_name = o.site_name AND b.slot = o.slot - INTERVAL
 JOIN numeric_facts a ON a.site_name = o.site_name AND a.slot = o.slot + INTERVAL 30 MINUTES
 GROUP BY 1
 """
+
+RAIN_REQUEST_SCHEDULE_SQL = """
+WITH days AS (SELECT DISTINCT run_date FROM rain_responses),
+expected AS (
+  SELECT run_date, CAST(run_date AS TIMESTAMP) + to_minutes(m) AS requested_at
+  FROM days, range(420, 1351, 30) AS r(m)
+),
+stored AS (
+  SELECT run_date, requested_at, count(*) AS n_stored FROM rain_responses GROUP BY 1, 2
+)
+SELECT e.run_date, e.requested_at, strftime(e.requested_at, '%Y-%m-%dT%H:%M:%S') AS request_time,
+       coalesce(s.n_stored, 0) AS n_stored,
+       'rainfall/rainfall_' || strftime(e.run_date, '%Y-%m-%d') || '.parquet' AS output_key
+FROM expected e LEFT JOIN stored s USING (run_date, requested_at)
+"""

@@ -2,13 +2,13 @@
 
 import pytest
 
-from footfall.jobs import occupancy, warehouse
+from footfall.jobs import occupancy, rainfall, warehouse
 from footfall.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, data_dir, duckdb_rows
 
 JOBS = {
     name: getattr(mod, name)
-    for mod in (occupancy, warehouse)
+    for mod in (occupancy, rainfall, warehouse)
     for name in dir(mod)
     if name in reference_sql()
 }

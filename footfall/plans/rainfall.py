@@ -74,14 +74,16 @@ def usable_stations(lists: DataFrame) -> DataFrame:
     )
 
 
-def station_assignment(venues: DataFrame, responses: DataFrame) -> DataFrame:
+def station_assignment(venues: DataFrame, responses: DataFrame,
+                       lists: DataFrame | None = None) -> DataFrame:
     """Nearest usable station for each run date and each distinct venues row.
 
     Run dates are those of the stored responses. Sites with a null coordinate,
-    and days without a usable station, get nulls.
+    and days without a usable station, get nulls. ``lists`` may pass in the
+    day's station lists when the caller has them already.
     """
-    valid = rsp.valid_responses(responses)
-    lists = rsp.last_station_lists(valid)
+    if lists is None:
+        lists = rsp.last_station_lists(rsp.valid_responses(responses))
     run_dates = responses.select("run_date").distinct()
     sites = venues.select("site_name", "latitude", "longitude").distinct()
     queries = with_group_keys(sites, run_dates)
@@ -109,8 +111,9 @@ def site_rainfall(venues: DataFrame, responses: DataFrame, match_on: str = "name
     Rows are distinct.
     """
     valid = rsp.valid_responses(responses)
-    lists = rsp.last_station_lists(valid)
-    assigned = station_assignment(venues, responses).select(
+    # Stations per run date: small, and used by both the search and the name lookup.
+    lists = rsp.last_station_lists(valid).persist()
+    assigned = station_assignment(venues, responses, lists).select(
         "run_date", "site_name", F.col("station_name").alias("nearest_station"),
         F.col("station_id").alias("_winner_id"),
     )

@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.geo import (
@@ -127,13 +127,24 @@ def nearest_target(
         pairs = cand.join(cubes, [*group_cols, "_cell"], "left").withColumn(
             "_d2", chord_squared("_qp", "_tp")
         )
-        rank = Window.partitionBy("_qid").orderBy(F.col("_d2").asc_nulls_last(), order_col)
-        found = F.col("_d2").isNotNull()
+        # The best pair per query is a min over (distance, tie-break, payload):
+        # a hash aggregation that combines map-side, so only about one row per
+        # query is shuffled, not one per candidate cube. No target sorts last.
+        best = F.min(F.struct(
+            F.coalesce(F.col("_d2"), F.lit(float("inf"))).alias("d2"),
+            F.col(order_col).alias("o"),
+            *[F.col(c).alias(c) for c in payload_cols],
+            F.col(target_lat).alias(target_lat), F.col(target_lon).alias(target_lon),
+        )).alias("_b")
+        found = F.col("_b.d2") < float("inf")
         if not last:
-            found = found & (F.col("_d2") <= size * size)
+            found = found & (F.col("_b.d2") <= size * size)
         top = (
-            pairs.withColumn("_rn", F.row_number().over(rank)).filter(F.col("_rn") == 1)
-            .select("_qid", *group_cols, "_qp", *payload_cols, target_lat, target_lon,
+            pairs.groupBy("_qid", *group_cols, "_qp").agg(best)
+            .select("_qid", *group_cols, "_qp",
+                    *[F.col(f"_b.{c}").alias(c) for c in payload_cols],
+                    F.col(f"_b.{target_lat}").alias(target_lat),
+                    F.col(f"_b.{target_lon}").alias(target_lon),
                     found.alias("_found"))
             .persist()
         )

@@ -36,8 +36,11 @@ def _rows(ow: DataFrame) -> DataFrame:
 
 
 def split_day(ow: DataFrame, test_days: int = 7) -> dt.date | None:
-    """First local date of the test period: ``test_days`` days up to the latest date."""
-    last = numeric(ow).agg(F.max(F.to_date("slot"))).first()[0]
+    """First local date of the test period: ``test_days`` days up to the latest fact date.
+
+    The latest date is taken over all facts, a closure (no pct) included.
+    """
+    last = ow.agg(F.max(F.to_date("slot"))).first()[0]
     return None if last is None else last - dt.timedelta(days=test_days - 1)
 
 

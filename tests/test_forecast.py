@@ -25,9 +25,9 @@ def test_forecast_beats_seasonal_mean(spark, scale):
 def test_baseline_matches_brute_force(spark):
     root = data_dir("sf0.01")
     ow = jobs.occupancy_weather(spark, root).toPandas()
+    first_test = pd.to_datetime(ow.slot).dt.normalize().max() - pd.Timedelta(days=6)
     ow = ow[ow.occupancy_pct.notna()].copy()
     ow["day"] = pd.to_datetime(ow.slot).dt.normalize()
-    first_test = ow.day.max() - pd.Timedelta(days=6)
     ow["wd"] = pd.to_datetime(ow.slot).dt.weekday
     ow["tod"] = pd.to_datetime(ow.slot).dt.strftime("%H:%M")
     train, test = ow[ow.day < first_test], ow[ow.day >= first_test]
@@ -51,3 +51,14 @@ def test_only_training_rows_inform_the_model(spark):
     got = fc.forecast(ow).collect()
     assert len(got) == 7
     assert all(r.predicted_pct == 40.0 and r.actual_pct == 95 for r in got)
+
+
+def test_test_window_ends_on_the_latest_fact_even_without_a_pct(spark):
+    # Three weeks at 10:00, then a last day with only a closure (no pct).
+    start = dt.datetime(2024, 3, 4, 10, 0)
+    rows = [("s", start + dt.timedelta(days=d), 40, "dry") for d in range(21)]
+    rows.append(("s", start + dt.timedelta(days=21), None, "unknown"))
+    ow = spark.createDataFrame(rows, "site_name string, slot timestamp_ntz, "
+                                     "occupancy_pct int, weather string")
+    got = sorted(r.slot for r in fc.forecast(ow).collect())
+    assert got == [start + dt.timedelta(days=d) for d in range(15, 21)]

@@ -51,6 +51,8 @@ def forecast(ow: DataFrame, test_days: int = 7, min_rain_rows: int = 20) -> Data
     ``occupancy_pct``, ``weather``). Only rows dated before the test period
     train the model; a test row contributes only its weather label.
     """
+    # The labelled facts feed the split, the overall median and the model: computed once.
+    ow = ow.select("site_name", "slot", "occupancy_pct", "weather").persist()
     first_test = split_day(ow, test_days)
     if first_test is None:
         return ow.sparkSession.createDataFrame([], FORECAST_COLS)

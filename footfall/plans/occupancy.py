@@ -454,7 +454,9 @@ def missing_slots(f: DataFrame, venues: DataFrame) -> DataFrame:
     still counts as observed.
     """
     spark = f.sparkSession
-    span = fact_date_range(f)
+    # The fact keys serve both the date range and the comparison: computed once.
+    observed = f.select("site_name", "slot").persist()
+    span = fact_date_range(observed)
     names = venues.select("site_name").distinct()
     if span is None:
         return names.select("site_name", F.lit(None).cast("timestamp_ntz").alias("slot")).limit(0)
@@ -462,18 +464,18 @@ def missing_slots(f: DataFrame, venues: DataFrame) -> DataFrame:
     dates = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))
     calendar = F.flatten(F.transform(dates, lambda d: tm.day_slots(d)))
     grid = names.select("site_name", F.explode(calendar).alias("slot"))
-    return grid.join(f.select("site_name", "slot"), ["site_name", "slot"], "left_anti")
+    return grid.join(observed, ["site_name", "slot"], "left_anti")
 
 
 def collection_outages(f: DataFrame) -> DataFrame:
     """Runs of consecutive expected slots, within one date, in which no site has a fact."""
     spark = f.sparkSession
-    span = fact_date_range(f)
+    seen = f.select("slot").distinct().persist()
+    span = fact_date_range(seen)
     schema = "start_slot timestamp_ntz, end_slot timestamp_ntz, n_slots int"
     if span is None:
         return spark.createDataFrame([], schema)
     grid = expected_slots(spark, *span)
-    seen = f.select("slot").distinct()
     empty = grid.join(seen, "slot", "left_anti").withColumn("_idx", tm.slot_number("slot"))
     out = runs(empty, ["day"], "_idx", [])
     return out.select(

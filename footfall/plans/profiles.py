@@ -122,10 +122,15 @@ def similar_sites(times: DataFrame, k: int = 3, min_common: int = 8,
     belongs to; only pairs with left block <= right block exist, and each
     computes both directions, so a site is copied ``n_blocks + 1`` times.
     """
+    # One list of (slot, value) pairs per site, split afterwards so the two stay aligned.
     profile = times.filter(F.col("mean_pct").isNotNull()).groupBy("site_name").agg(
-        F.collect_list(_slot_index(F.col("time_of_day"))).alias("slots"),
-        F.collect_list(F.col("mean_pct").cast("double")).alias("values"),
-    )
+        F.collect_list(F.struct(_slot_index(F.col("time_of_day")).alias("i"),
+                                F.col("mean_pct").cast("double").alias("v"))).alias("_p"),
+    ).select(
+        "site_name",
+        F.transform("_p", lambda p: p["i"]).alias("slots"),
+        F.transform("_p", lambda p: p["v"]).alias("values"),
+    ).persist()
     n_sites = profile.count()
     n_blocks = max(1, math.ceil(n_sites / block_size))
     block = F.pmod(F.xxhash64("site_name"), F.lit(n_blocks)).cast("int")

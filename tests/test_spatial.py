@@ -46,8 +46,9 @@ def _brute_nearest(queries: pd.DataFrame, targets: pd.DataFrame) -> dict:
     return out
 
 
-@pytest.mark.parametrize("start_m", [30.0, 5_000.0, None])
-def test_nearest_target_equals_brute_force(spark, start_m):
+@pytest.mark.parametrize("start_m,broadcast_max_rows", [
+    (30.0, 200_000), (5_000.0, 200_000), (None, 200_000), (None, 0), (500.0, 0)])
+def test_nearest_target_equals_brute_force(spark, start_m, broadcast_max_rows):
     rng = np.random.default_rng(2)
     targets = pd.DataFrame({
         "g": rng.integers(0, 3, 60), "pos": np.arange(60), "tid": [f"t{i}" for i in range(60)],
@@ -67,6 +68,7 @@ def test_nearest_target_equals_brute_force(spark, start_m):
         spark.createDataFrame(targets).withColumnRenamed("t_lat", "t_latitude")
         .withColumnRenamed("t_lon", "t_longitude"),
         group_cols=["g"], payload_cols=["tid"], order_col="pos", start_m=start_m,
+        broadcast_max_rows=broadcast_max_rows,
     ).select("qid", "tid").collect()
     assert len(got) == len(queries)
     want = _brute_nearest(queries, targets)

@@ -2,7 +2,7 @@
 
 Documents are dealt into *parts* of a few megabytes of text. A part sends its
 distinct keys, sorted and packed, to *buckets* of the key space; a bucket sees
-the keys of every part and answers each with one byte, in the order sent. The
+the keys of every part and answers each with one small value, in the order sent. The
 part then works its keys out again and reads the answers. A key that a third of
 the corpus holds reaches its bucket once per part, so no key grows a task.
 
@@ -60,8 +60,11 @@ def unpack(data: bytes, columns: int) -> np.ndarray:
 
 
 def bucket_edges(sorted_keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket's share of the sorted keys begins, and where the last ends."""
-    firsts = np.array([-(-(i << 64) // buckets) for i in range(buckets)], np.uint64)
+    """Where each bucket's share of the sorted keys begins, and where the last ends.
+
+    Keys that differ in their last byte alone share a bucket.
+    """
+    firsts = np.array([(i << 64) // buckets & ~0xFF for i in range(buckets)], np.uint64)
     return np.r_[np.searchsorted(sorted_keys, firsts), len(sorted_keys)]
 
 
@@ -77,23 +80,23 @@ def sent_table(part: int, buckets: int, *columns: np.ndarray) -> pa.Table:
 
 
 def answered(sent: DataFrame, columns: int, judge: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Let ``judge(keys)`` give one byte for each key that a bucket received, in the order of the parts."""
+    """Let ``judge(keys)`` give one value for each key that a bucket received, in the order of the parts."""
 
     def answer(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
         received = [unpack(x.as_buffer(), columns) for x in table["keys"]]
         sizes = [x.shape[1] for x in received]
-        answers = judge(np.concatenate(received, axis=1)).astype(np.uint8)
+        answers = judge(np.concatenate(received, axis=1))
         cut = np.split(answers, np.cumsum(sizes)[:-1])
         return pa.table({"part": table["part"], "bucket": table["bucket"], "answers": pa.array([x.tobytes() for x in cut], pa.binary())})
 
     return sent.groupBy("bucket").applyInArrow(answer, ANSWERS)
 
 
-def read_answers(table: pa.Table) -> np.ndarray:
+def read_answers(table: pa.Table, kind: type = np.uint8) -> np.ndarray:
     """A part's answers in the order of its sorted keys."""
     table = table.sort_by("bucket")
-    return np.frombuffer(b"".join(x.as_py() for x in table["answers"]), np.uint8)
+    return np.frombuffer(b"".join(x.as_py() for x in table["answers"]), kind)
 
 
 def occurs_again(keys: np.ndarray) -> np.ndarray:

@@ -29,7 +29,7 @@ from footfall.llm.exchange import (
 )
 from footfall.session import table_path
 
-RESULT = "n_bytes long, n_removed long, n_spans long, kept binary"
+RESULT = "n_bytes long, n_removed long, n_spans long, kept "
 AGAIN, GOES_ON = 1, 2
 
 
@@ -79,13 +79,14 @@ def passage_names(texts: pa.Array, runs: Runs, chosen: np.ndarray, length: int)
     return tuple(map(np.concatenate, zip(*out)))
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, length: int = 400, as_text: bool = False, text: str = "text") -> DataFrame:
     """Per row of ``docs``: ``row`` (its other columns), ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
 
     A byte goes when it lies in a ``length``-byte passage that also starts
     anywhere else in the corpus, in the same text included; passages are judged
     on the input and may overlap. ``kept`` is binary, since a passage may end
-    inside a character. Null texts count as empty; shorter texts stay whole.
+    inside a character; with ``as_text`` it is a string without such characters.
+    Null texts count as empty; shorter texts stay whole.
     """
     sample = max(1, length // 2)
     parts = part_count(text_bytes(docs, text))
@@ -142,14 +143,20 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, text: str = "text
             for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:]):
                 lost = gone[a:b]
                 spans = np.count_nonzero(lost[1:] & ~lost[:-1]) + int(b > a and lost[0])
-                out.append((int(b - a), int(np.count_nonzero(lost)), int(spans), chunk.data[a:b][~lost].tobytes()))
+                own = chunk.data[a:b]
+                if as_text:
+                    edges = np.flatnonzero(np.diff(np.r_[True, lost, True]))
+                    rest = "".join([own[i:j].tobytes().decode(errors="ignore") for i, j in edges.reshape(-1, 2)])
+                else:
+                    rest = own[~lost].tobytes()
+                out.append((int(b - a), int(np.count_nonzero(lost)), int(spans), rest))
         n_bytes, n_removed, n_spans, kept = zip(*out)
-        return pa.table({"row": table["row"], "n_bytes": n_bytes, "n_removed": n_removed, "n_spans": n_spans, "kept": pa.array(kept, pa.binary())})
+        return pa.table({"row": table["row"], "n_bytes": n_bytes, "n_removed": n_removed, "n_spans": n_spans, "kept": pa.array(kept, pa.string() if as_text else pa.binary())})
 
     runs = answered(packed.groupBy("part").applyInArrow(send_runs, SENT), 2, judge_runs)
     passages = answered(packed.groupBy("part").cogroup(runs.groupBy("part")).applyInArrow(send_passages, SENT), 1, judge_passages)
     both = runs.withColumn("round", F.lit(1)).unionByName(passages.withColumn("round", F.lit(2)))
-    return packed.groupBy("part").cogroup(both.groupBy("part")).applyInArrow(settle, with_rows(packed, RESULT))
+    return packed.groupBy("part").cogroup(both.groupBy("part")).applyInArrow(settle, with_rows(packed, RESULT + ("string" if as_text else "binary")))
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,3 +41,11 @@ def test_no_documents_and_clashing_columns(spark):
     assert drop_repeated_passages(documents(spark, [])).count() == 0
     docs = documents(spark, ["a b"]).selectExpr("*", "'x' as kept", "1 as part", "3 as row")
     assert drop_repeated_passages(docs).select("row.kept", "row.part", "row.row", "n_bytes").first() == ("x", 1, 3, 3)
+
+
+def test_text_has_no_half_characters(spark):
+    docs = documents(spark, ["aéb" + "xyz", "cèb" + "xyz", "plain é"])
+    got = drop_repeated_passages(docs, 4, as_text=True).orderBy("row.doc_id").select("kept").collect()
+    assert [r.kept for r in got] == ["aé", "cè", "plain é"]
+    got = drop_repeated_passages(documents(spark, ["aéb", "c\u0129b"]), 2, as_text=True).orderBy("row.doc_id").select("kept").collect()
+    assert [r.kept for r in got] == ["a", "c"]

@@ -80,7 +80,9 @@ def apply_quality_rules(docs: DataFrame, most_lost: float = 0.4, text: str = "te
         "chars",
     ).withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
     kept = ~F.col("base_failed") & (F.col("chars") - F.char_length("cleaned") <= most_lost * F.col("chars"))
-    return measured.withColumn("kept", kept).drop("chars")
+    # The row number, always true here, keeps a filter on this column above the measures: pushed
+    # below them, it would work out whole arrays again for each of their elements.
+    return measured.withColumn("kept", kept & (F.monotonically_increasing_id() >= 0)).drop("chars")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
 # A clean percentage: one to three ASCII digits and nothing else.
-_PCT_PATTERN = r"^[0-9]{1,3}$"
+_PCT_PATTERN = r"\A[0-9]{1,3}\z"
 
 
 def _col(c: Column | str) -> Column:

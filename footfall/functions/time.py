@@ -19,7 +19,7 @@ SLOT_MINUTES = 30
 COLLECTION_START_MINUTE = 7 * 60
 COLLECTION_END_MINUTE = 22 * 60 + 30
 
-WALL_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+WALL_TIME_PATTERN = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 DATE_PREFIX_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"

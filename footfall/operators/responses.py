@@ -29,9 +29,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     The body is parsed once: ``from_json`` runs inside a one-element
     generator, which stops the optimizer from copying the parse into every
-    filter that reads its fields. Malformed text is flagged through the
-    corrupt-record column; only those rare rows are re-checked as plain JSON
-    to tell truncated text from valid JSON of an unexpected shape.
+    filter that reads its fields. That parser forgives single quotes and text
+    after the end, so a strict one tells whether the body is JSON at all.
     """
     parsed = responses.select(
         *responses.columns,
@@ -40,9 +39,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             .alias("_b")
         ))),
     )
+    # As the only element of an array, a body may have nothing after it, and must have something.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    one = (F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
+           & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
     status = (
-        F.when(F.col("_b._corrupt").isNotNull() & F.try_parse_json("body").isNull(),
-               F.lit("unparseable"))
+        F.when(F.col("body").isNotNull() & ~F.coalesce(one, F.lit(False)), F.lit("unparseable"))
         .when(
             F.col("_b.data").isNull()
             | F.col("_b.data.stations").isNull()
@@ -132,7 +134,7 @@ def readings(valid: DataFrame) -> DataFrame:
 
 def unlisted_station_entries(valid: DataFrame) -> DataFrame:
     """Reading entries whose station id is null or missing from the same body's station list."""
-    ids = F.transform("_b.data.stations", lambda s: s["id"])
+    ids = F.filter(F.transform("_b.data.stations", lambda s: s["id"]), lambda i: i.isNotNull())
     entries = valid.select(
         "run_date", ids.alias("_ids"), F.explode("_b.data.readings").alias("_r")
     ).select("run_date", "_ids", F.explode("_r.data").alias("_e"))

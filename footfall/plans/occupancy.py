@@ -68,7 +68,7 @@ def facts_from_rows(rows: DataFrame) -> DataFrame:
         F.max(_winner_key(F.col("as_of_ts"), F.col("occupancy_pct"))).alias("_key"),
         F.count(F.lit(1)).alias("n_obs"),
     )
-    pct = (F.col("_key") % 128 - 1).cast("int")
+    pct = (F.pmod("_key", F.lit(128)) - 1).cast("int")
     as_of = tm.format_wall_time(tm.from_epoch_seconds(F.floor(F.col("_key") / 128)))
     return agg.select(
         "site_name",
@@ -245,7 +245,7 @@ def stale_sites(f: DataFrame) -> DataFrame:
     if newest is None:
         return latest.select("site_name", "last_slot",
                              F.lit(None).cast("double").alias("hours_behind")).limit(0)
-    t = F.lit(newest).cast("timestamp_ntz")
+    t = F.lit(newest.isoformat(" ")).cast("timestamp_ntz")
     return latest.filter(F.col("last_slot") < t - F.expr("INTERVAL 24 HOURS")).select(
         "site_name", "last_slot", (tm.minutes_between(t, F.col("last_slot")) / 60.0)
         .alias("hours_behind"),

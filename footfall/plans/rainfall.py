@@ -118,7 +118,7 @@ def site_rainfall(venues: DataFrame, responses: DataFrame, match_on: str = "name
         F.col("station_id").alias("_winner_id"),
     )
     if match_on == "name":
-        names = lists.filter(F.col("station_name").isNotNull()).select(
+        names = usable_stations(lists).filter(F.col("station_name").isNotNull()).select(
             "run_date", F.col("station_name").alias("nearest_station"),
             F.col("station_id").alias("_attached_id"),
         ).distinct()

@@ -45,6 +45,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the whole cluster shares")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-ckpt-"))
     return sc.getCheckpointDir()

@@ -37,10 +37,14 @@ def _upsert(updates: DataFrame, table_path: str, keys: list[str], partition_col:
     spark = updates.sparkSession
     updates = updates.persist()
     parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    existing = read_table_or_empty(spark, table_path, updates.schema).filter(
-        F.col(partition_col).isin(parts)
-    )
-    kept = existing.join(updates.select(*keys), keys, "left_anti")
+    # Null keys and days match null ones: their rows are replaced and kept like all others.
+    touched = F.col(partition_col).isin([p for p in parts if p is not None])
+    if None in parts:
+        touched = F.coalesce(touched, F.lit(True))
+    existing = read_table_or_empty(spark, table_path, updates.schema).filter(touched)
+    new = updates.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
+    kept = existing.join(new, same, "left_anti")
     replace_partitions_staged(kept.unionByName(updates), table_path, [partition_col])
     updates.unpersist()
 

@@ -31,11 +31,6 @@ def observations(store: DataFrame, lake: DataFrame) -> DataFrame:
     return store.select(*OBS_COLS).unionByName(lake.select(*OBS_COLS))
 
 
-def distinct_observations(store: DataFrame, lake: DataFrame) -> DataFrame:
-    """Whole-row distinct union of table and lake rows (nulls equal)."""
-    return observations(store, lake).distinct()
-
-
 def typed(rows: DataFrame) -> DataFrame:
     """Add ``occupancy_pct``, the parsed wall time ``as_of_ts`` and its rounded ``slot``."""
     as_of_ts = tm.parse_wall_time("as_of")

@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions import time as tm
-from footfall.sources.lake import lake_has_files, read_table_or_empty, replace_table, scan_lake
+from footfall.sources.lake import (
+    append_to_table, current_version, lake_has_files, read_table_or_empty, replace_table, scan_lake,
+)
 from footfall.sources.schemas import OCCUPANCY, SITE_RAINFALL
 
 
@@ -42,7 +45,7 @@ class TableSpec:
         return df.select(*self.columns).withColumn(self.partition_col, self.partition_of())
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        return read_table_or_empty(spark, path, self.stored_schema)
+        return read_table_or_empty(spark, current_version(spark, path), self.stored_schema)
 
 
 def _as_of_day() -> Column:
@@ -59,7 +62,7 @@ RAINFALL_TABLE = TableSpec(SITE_RAINFALL, "slot_date", _slot_day)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The three figures a load reports, and whether the table was replaced."""
+    """Rows in the lake, distinct rows before the load and after it, and whether it wrote."""
 
     n_incoming: int
     n_existing: int
@@ -67,47 +70,47 @@ class LoadReport:
     replaced: bool
 
 
-def merge_distinct(existing: DataFrame, incoming: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct rows of both inputs together (whole row, nulls equal)."""
-    return existing.select(*columns).unionByName(incoming.select(*columns)).distinct()
-
-
 def refresh_table(spark: SparkSession, spec: TableSpec, lake_prefix: str, table_path: str,
                   lake_schema: T.StructType | None = None) -> LoadReport:
     """Fold every ``.parquet`` object under ``lake_prefix`` into the table at ``table_path``.
 
     Only a missing table counts as empty; other read errors propagate and
     leave the table as it was. Nothing is written when the lake holds no
-    files or the result has no rows. The new table is staged before it
-    replaces the old one.
+    files or the result has no rows. Rows that the table lacks are added to
+    their dates and stored rows stay where they are, so a load that fails
+    loses none and can simply run again. A table that came with repeated rows
+    is replaced once by its distinct rows.
     """
     existing = spec.read(spark, table_path).select(*spec.columns)
     if not lake_has_files(spark, lake_prefix):
         return LoadReport(0, existing.distinct().count(), 0, False)
     incoming = scan_lake(spark, lake_prefix, lake_schema or spec.schema).select(*spec.columns)
-    # One aggregation gives the merged rows and, observed during the write, all
-    # three figures: each distinct row knows whether the table held it and how
-    # many lake rows carried it.
-    per_row = _tagged_rows(existing, incoming, spec.columns)
-    figures = Observation("load_figures")
-    merged = per_row.observe(
-        figures,
-        F.coalesce(F.sum("_lake"), F.lit(0)).cast("long").alias("n_incoming"),
-        F.count(F.when(F.col("_in_table") == 1, True)).alias("n_existing"),
-    )
-    n_written = replace_table(spec.with_partition(merged), table_path,
-                              partition_by=[spec.partition_col])
-    got = figures.get
-    return LoadReport(got["n_incoming"], got["n_existing"], n_written, n_written > 0)
+    if incoming.isEmpty() and existing.isEmpty():
+        return LoadReport(0, 0, 0, False)
+    # One aggregation gives the figures and the new rows.
+    merged = _tagged_rows(existing, incoming, spec.columns).persist(StorageLevel.DISK_ONLY)
+    got = merged.agg(
+        F.sum("_lake").alias("n_incoming"),
+        F.count(F.when(F.col("_stored") > 0, True)).alias("n_existing"),
+        F.count(F.lit(1)).alias("n_written"),
+        F.max("_stored").alias("most_copies"),
+    ).first()
+    append_to_table(spec.with_partition(merged.filter("_stored = 0")),
+                    current_version(spark, table_path), spec.partition_col)
+    if got["most_copies"] > 1:
+        distinct = spec.read(spark, table_path).select(*spec.columns).distinct()
+        replace_table(spec.with_partition(distinct), table_path, spec.partition_col)
+    merged.unpersist()
+    return LoadReport(got["n_incoming"], got["n_existing"], got["n_written"], True)
 
 
 def _tagged_rows(existing: DataFrame, incoming: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct rows of table and lake, with ``_in_table`` (0/1) and ``_lake`` (lake copies)."""
-    tagged = existing.select(*columns, F.lit(1).alias("_in_table"), F.lit(0).alias("_lake")) \
-        .unionByName(incoming.select(*columns, F.lit(0).alias("_in_table"),
+    """Distinct rows of table and lake, with their copies in each (``_stored``, ``_lake``)."""
+    tagged = existing.select(*columns, F.lit(1).alias("_stored"), F.lit(0).alias("_lake")) \
+        .unionByName(incoming.select(*columns, F.lit(0).alias("_stored"),
                                      F.lit(1).alias("_lake")))
     return tagged.groupBy(*columns).agg(
-        F.max("_in_table").alias("_in_table"), F.sum("_lake").alias("_lake")
+        F.sum("_stored").alias("_stored"), F.sum("_lake").alias("_lake")
     )
 
 
@@ -119,7 +122,7 @@ def load_counts(existing: DataFrame, incoming: DataFrame, columns: list[str]) ->
     """
     totals = _tagged_rows(existing, incoming, columns).agg(
         F.sum("_lake").cast("long").alias("n_incoming"),
-        F.count(F.when(F.col("_in_table") == 1, True)).alias("n_existing"),
+        F.count(F.when(F.col("_stored") > 0, True)).alias("n_existing"),
         F.count(F.lit(1)).alias("n_written"),
     )
     return totals.select(

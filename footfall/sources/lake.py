@@ -5,20 +5,18 @@
   ``.parquet`` object and skips other files.
 * A *warehouse table* is a Parquet folder. :func:`read_table_or_empty`
   treats only a missing folder as an empty table; every other read error
-  propagates. :func:`replace_table` stages the new contents first and only
-  then overwrites the table, so the table is never read while it is being
-  replaced, and a failure during the overwrite leaves a complete staged copy.
+  propagates. :func:`replace_table` never touches the stored rows: it writes
+  the new contents to a folder of their own beside the table and marks it
+  complete last. :func:`current_version` finds the newest complete folder, so
+  a failed replacement leaves the old table in place.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from footfall.session import scratch_path
-
 
 def _is_missing_path(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
@@ -82,30 +80,44 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) ->
         raise
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Replace the table at ``path`` with ``df`` via a staged copy; returns rows written.
+COMPLETE_MARK = "_SUCCESS"
+
+
+def _versions(spark: SparkSession, path: str, inside: str = "") -> list[int]:
+    """Numbers of the folders ``<path>-v<number>``, of those only that hold ``inside`` if given."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}-v*{inside}")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [str(f.getPath())[:-len(inside) or None] for f in fs.globStatus(pattern) or []]
+    numbers = [name.rpartition("-v")[2] for name in names]
+    return [int(n) for n in numbers if n.isdecimal()]
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table's rows now: ``path`` itself until it is first replaced."""
+    done = _versions(spark, path, f"/{COMPLETE_MARK}")
+    return f"{path.rstrip('/')}-v{max(done)}" if done else path
+
 
-    The rows are first written to a fresh folder under the checkpoint folder
-    (counted on the way by an observation, without a second pass) and copied
-    over the table only when there is at least one row (an empty result
-    leaves the table untouched). The staged copy is removed once the table
-    is in place.
+def append_to_table(df: DataFrame, path: str, partition_col: str) -> None:
+    """Add rows to a table folder, few files per date; large dates are split over several tasks."""
+    df.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+
+
+def replace_table(df: DataFrame, path: str, partition_col: str) -> None:
+    """Make ``df`` the contents of the table at ``path``; one writer at a time.
+
+    The first contents go to ``path``, later ones to ``<path>-v<number>``.
+    Readers switch when the new folder is marked complete. Older folders
+    stay, for readers that still use them, until their owner removes them.
     """
     spark = df.sparkSession
-    staged = scratch_path(spark, "staged-table")
-    seen = Observation("staged_rows")
-    writer = df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staged)
-    n = seen.get["n"]
-    if n:
-        out = spark.read.schema(df.schema).parquet(staged).write.mode("overwrite")
-        if partition_by:
-            out = out.partitionBy(*partition_by)
-        out.parquet(path)
-    remove_own_folder(spark, staged)
-    return n
+    if not path_exists(spark, path):
+        return append_to_table(df, path, partition_col)
+    target = f"{path.rstrip('/')}-v{max(_versions(spark, path), default=0) + 1}"
+    append_to_table(df, target, partition_col)
+    # Written here too, since clusters can turn off Spark's own mark.
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/{COMPLETE_MARK}")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark, True).close()
 
 
 def write_partitions(df: DataFrame, root: str, partition_by: list[str]) -> None:
@@ -132,7 +144,7 @@ def write_site_list(sites: DataFrame, path: str) -> None:
     """
     (
         sites.select("site_name", "latitude", "longitude")
-        .coalesce(1)
+        .repartition(1)
         .write.mode("overwrite")
         .option("header", "true")
         .option("escape", '"')
@@ -148,8 +160,3 @@ def read_site_list(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .csv(path)
     )
-
-
-def with_day_partition(df: DataFrame, day: F.Column, name: str = "part_day") -> DataFrame:
-    """Add the date column a table is partitioned by (null dates go to their own partition)."""
-    return df.withColumn(name, day)

@@ -1,9 +1,9 @@
-"""Properties: slot rounding bounds, merge algebra, and partition pruning of table reads."""
+"""Properties: slot rounding bounds, loads as set unions, and partition pruning of table reads."""
 
 import datetime as dt
 
 import numpy as np
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -31,29 +31,25 @@ row = st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from(["10", "Close
                 st.sampled_from(["2024-03-04 07:00:00", "2024-03-05 07:30:00", None]))
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, deadline=None)
 @given(existing=st.lists(row, max_size=6), incoming=st.lists(row, max_size=6))
-def test_merge_is_a_set_union_idempotent_and_order_free(spark, existing, incoming):
-    cols = ["site_name", "capacity_text", "as_of"]
-    a = spark.createDataFrame(existing, COLS)
-    b = spark.createDataFrame(incoming, COLS)
-    once = wh.merge_distinct(a, b, cols)
-    got = sorted(once.collect(), key=lambda r: tuple(map(str, r)))
-    assert [tuple(r) for r in got] == sorted(set(existing) | set(incoming),
-                                             key=lambda r: tuple(map(str, r)))
-    twice = wh.merge_distinct(once, b, cols)
-    swapped = wh.merge_distinct(b, a, cols)
-    assert sorted(map(tuple, twice.collect()), key=lambda r: tuple(map(str, r))) == \
-        [tuple(r) for r in got]
-    assert sorted(map(tuple, swapped.collect()), key=lambda r: tuple(map(str, r))) == \
-        [tuple(r) for r in got]
+def test_a_load_is_a_set_union_and_repeats_change_nothing(spark, tmp_path_factory, existing, incoming):
+    spec, folder = wh.OCCUPANCY_TABLE, tmp_path_factory.mktemp("load")
+    table, lake = str(folder / "table"), str(folder / "lake")
+    replace_table(spec.with_partition(spark.createDataFrame(existing, COLS)), table, spec.partition_col)
+    spark.createDataFrame(incoming, COLS).write.parquet(lake)
+    want = sorted(set(existing) | set(incoming), key=str)
+    for _ in range(2):
+        wh.refresh_table(spark, spec, lake, table)
+        got = spec.read(spark, table).select(*spec.columns).collect()
+        assert sorted(map(tuple, got), key=str) == want
 
 
 def test_date_filters_prune_table_partitions(spark, tmp_path):
     path = str(tmp_path / "table")
     rows = [("a", "10", f"2024-03-0{d} 07:00:00") for d in range(1, 8)]
     replace_table(wh.OCCUPANCY_TABLE.with_partition(spark.createDataFrame(rows, COLS)),
-                  path, [wh.OCCUPANCY_TABLE.partition_col])
+                  path, wh.OCCUPANCY_TABLE.partition_col)
     read = wh.OCCUPANCY_TABLE.read(spark, path).filter(
         F.col("as_of_date").isin(dt.date(2024, 3, 2), dt.date(2024, 3, 5)))
     plan = read._jdf.queryExecution().executedPlan().toString()

@@ -6,7 +6,7 @@ day, falling back to the site's median at that time, the site's median, and
 the overall median. Medians suit the error measure (absolute error) and
 ignore one-off spikes. Rain enters as a per-site shift: the median
 residual of wet training slots minus that of dry ones, applied to test slots
-labelled wet, when the site has at least ``min_rain_rows`` of each.
+labelled wet. The fewer such slots a site has, the less of its shift counts.
 
 Everything is grouped aggregation and equi-joins on the site key; exact
 medians of integer percentages keep a count per distinct value (at most
@@ -44,12 +44,14 @@ def split_day(ow: DataFrame, test_days: int = 7) -> dt.date | None:
     return None if last is None else last - dt.timedelta(days=test_days - 1)
 
 
-def forecast(ow: DataFrame, test_days: int = 7, min_rain_rows: int = 20) -> DataFrame:
+def forecast(ow: DataFrame, test_days: int = 7, half_weight_rows: int = 20) -> DataFrame:
     """Predicted and actual pct of every numeric test slot (the last ``test_days`` dates).
 
     ``ow`` is occupancy labelled with weather (``site_name``, ``slot``,
     ``occupancy_pct``, ``weather``). Only rows dated before the test period
-    train the model; a test row contributes only its weather label.
+    train the model; a test row contributes only its weather label. Half of a
+    site's rain shift counts at ``half_weight_rows`` wet or dry training rows,
+    whichever are fewer, and nearly all of it at many.
     """
     # The labelled facts feed the split, the overall median and the model: computed once.
     ow = ow.select("site_name", "slot", "occupancy_pct", "weather").persist()
@@ -74,8 +76,10 @@ def forecast(ow: DataFrame, test_days: int = 7, min_rain_rows: int = 20) -> Data
         F.median(F.when(dry, F.col("res"))).alias("dry_res"),
         F.count(F.when(wet, True)).alias("n_wet"),
         F.count(F.when(dry, True)).alias("n_dry"),
-    ).filter((F.col("n_wet") >= min_rain_rows) & (F.col("n_dry") >= min_rain_rows)).select(
-        "site_name", (F.col("wet_res") - F.col("dry_res")).alias("rain_shift"))
+    ).withColumn("n", F.least("n_wet", "n_dry")).select(
+        "site_name",
+        ((F.col("wet_res") - F.col("dry_res")) * F.col("n") / (F.col("n") + half_weight_rows))
+        .alias("rain_shift"))
 
     joined = (
         test.join(cell, ["site_name", "weekend", "time_of_day"], "left")

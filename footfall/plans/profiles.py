@@ -194,6 +194,7 @@ def _nearest_centroid(profile: F.Column, centroids: list[list[float]],
 
     A tie keeps ``current`` when it is among the nearest, else goes to the
     smaller index, so a fixed point is never left for an equally good one.
+    Differences within rounding are ties too, or sites could move for ever.
     """
     dists = F.array(*[
         F.struct(_squared_distance(profile, F.array(*[F.lit(v) for v in c])).alias("d"),
@@ -203,7 +204,7 @@ def _nearest_centroid(profile: F.Column, centroids: list[list[float]],
     best = F.array_min(dists)
     if current is None:
         return best["i"]
-    return F.when(F.element_at(dists, current + 1)["d"] <= best["d"], current).otherwise(best["i"])
+    return F.when(F.element_at(dists, current + 1)["d"] <= best["d"] * (1 + 1e-12), current).otherwise(best["i"])
 
 
 def _centroids(assigned: DataFrame, k: int) -> dict[int, list[float]]:
@@ -217,8 +218,7 @@ def _centroids(assigned: DataFrame, k: int) -> dict[int, list[float]]:
     return out
 
 
-def profile_clusters(profiles: DataFrame, k_max: int = 5, seed: int = 7,
-                     max_polish: int = 100) -> DataFrame:
+def profile_clusters(profiles: DataFrame, k_max: int = 5, seed: int = 7) -> DataFrame:
     """k-means clusters (k = min(``k_max``, sites)) of 32-value profiles, as a fixed point.
 
     Spark ML's k-means gives the starting answer. Lloyd steps then run until
@@ -243,7 +243,7 @@ def profile_clusters(profiles: DataFrame, k_max: int = 5, seed: int = 7,
         # Fewer distinct profiles than clusters: start anywhere, re-seeding fills the rest.
         start = F.lit(0)
     assigned = profiles.withColumn("cluster", start)
-    for _ in range(max_polish):
+    while True:
         assigned = assigned.checkpoint()
         means = _centroids(assigned, k)
         if len(means) < k:
@@ -256,8 +256,7 @@ def profile_clusters(profiles: DataFrame, k_max: int = 5, seed: int = 7,
         changed = moved.filter(F.col("_new") != F.col("cluster")).limit(1).count()
         assigned = moved.drop("cluster").withColumnRenamed("_new", "cluster")
         if not changed:
-            break
-    return assigned.select("site_name", F.col("cluster").cast("int").alias("cluster"))
+            return assigned.select("site_name", F.col("cluster").cast("int").alias("cluster"))
 
 
 def _reseed_empty(assigned: DataFrame, means: dict[int, list[float]], k: int) -> DataFrame:

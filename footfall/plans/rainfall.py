@@ -8,8 +8,6 @@ winner's name, and aligns the day's readings to half-hour slots.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,48 +15,34 @@ from footfall.functions import time as tm
 from footfall.operators import responses as rsp
 from footfall.operators.nearest import nearest_target
 
-# Largest number of group keys (run dates, or run date and slot) attached to
-# every site as a literal list; the keys form a calendar, so this is a bound
-# on days of data, not on rows.
-MAX_GROUP_KEYS = 200_000
 
+def station_sets(stations: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct sets of stations among the groups of ``keys``, and the groups of each.
 
-def _sql_literal(v) -> str:
-    """Spark SQL literal text for a calendar key value."""
-    if v is None:
-        return "NULL"
-    if isinstance(v, dt.datetime):
-        return f"TIMESTAMP_NTZ'{v.isoformat(sep=' ')}'"
-    if isinstance(v, dt.date):
-        return f"DATE'{v.isoformat()}'"
-    if isinstance(v, (int, float)):
-        return repr(v)
-    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    One row per group: ``keys``, ``station_set`` (a digest of the stations'
+    positions, ids, names and points) and the ``stations`` themselves, which
+    come from one response and are few. Most days list the same stations, so
+    a search per set does the work of many searches per day.
+    """
+    fields = ["station_pos", "station_id", "station_name", "t_latitude", "t_longitude"]
+    return stations.groupBy(*keys).agg(
+        F.array_sort(F.collect_set(F.struct(*fields))).alias("stations")
+    ).withColumn("station_set", F.sha2(F.to_json("stations"), 256))
 
 
-def with_group_keys(points: DataFrame, keys: DataFrame) -> DataFrame:
-    """Every row of ``points`` once per row of the small calendar table ``keys``.
+def nearest_of_sets(sites: DataFrame, sets: DataFrame) -> DataFrame:
+    """The nearest station to every site in each distinct ``station_set`` of ``sets``.
 
-    ``keys`` must hold at most :data:`MAX_GROUP_KEYS` rows (checked); its rows
-    are attached as one literal array (written as SQL text, a single call
-    into the JVM) and exploded, so the large side is never shuffled or
-    broadcast. The output has one row per point and key by definition.
+    Every site is paired with every set, since each pair has an answer of its
+    own. A null set, or a site without a point, gives nulls.
     """
-    rows = keys.limit(MAX_GROUP_KEYS + 1).collect()
-    if len(rows) > MAX_GROUP_KEYS:
-        raise ValueError(f"more than {MAX_GROUP_KEYS} group keys; calendar bound exceeded")
-    cols = keys.columns
-    types = {f.name: f.dataType.simpleString() for f in keys.schema.fields}
-    fields = ", ".join(f"'{c}', CAST(NULL AS {types[c]})" for c in cols)
-    structs = [
-        "named_struct(" + ", ".join(
-            f"'{c}', CAST({_sql_literal(r[c])} AS {types[c]})" for c in cols) + ")"
-        for r in rows
-    ]
-    literal = (f"array({', '.join(structs)})" if rows
-               else f"filter(array(named_struct({fields})), x -> false)")
-    return points.select("*", F.explode(F.expr(literal)).alias("_g")).select(
-        *points.columns, *[F.col("_g")[c].alias(c) for c in cols]
+    distinct = sets.groupBy("station_set").agg(F.first("stations").alias("stations"))
+    targets = distinct.select("station_set", F.inline("stations"))
+    return nearest_target(
+        sites.crossJoin(distinct.select("station_set")), targets,
+        group_cols=["station_set"],
+        payload_cols=["station_id", "station_name", "station_pos"],
+        order_col="station_pos",
     )
 
 
@@ -84,15 +68,13 @@ def station_assignment(venues: DataFrame, responses: DataFrame,
     """
     if lists is None:
         lists = rsp.last_station_lists(rsp.valid_responses(responses))
-    run_dates = responses.select("run_date").distinct()
     sites = venues.select("site_name", "latitude", "longitude").distinct()
-    queries = with_group_keys(sites, run_dates)
-    out = nearest_target(
-        queries, usable_stations(lists).persist(),
-        group_cols=["run_date"],
-        payload_cols=["station_id", "station_name", "station_pos"],
-        order_col="station_pos",
-    )
+    # Stations per run date: small, and read by the search and by the dates.
+    days = responses.select("run_date").distinct().join(
+        station_sets(usable_stations(lists), ["run_date"]), "run_date", "left").persist()
+    nearest = nearest_of_sets(sites, days).withColumnRenamed("station_set", "_set")
+    out = days.select("run_date", "station_set").join(
+        nearest, F.col("station_set").eqNullSafe(F.col("_set")))
     return out.select(
         "run_date", "site_name",
         F.col("latitude").alias("site_latitude"),
@@ -106,38 +88,31 @@ def site_rainfall(venues: DataFrame, responses: DataFrame, match_on: str = "name
 
     ``match_on='name'`` (the default) attaches every listed station sharing
     the winner's name; ``match_on='id'`` attaches only the winner and adds
-    its ``station_id``. Each attached station without readings, and
-    each site without a station, gives one row with null value and slot.
+    its ``station_id``. A site without a station, or none of whose stations
+    has readings, gives one row with null value and slot.
     Rows are distinct.
     """
     valid = rsp.valid_responses(responses)
     # Stations per run date: small, and used by both the search and the name lookup.
     lists = rsp.last_station_lists(valid).persist()
     assigned = station_assignment(venues, responses, lists).select(
-        "run_date", "site_name", F.col("station_name").alias("nearest_station"),
-        F.col("station_id").alias("_winner_id"),
+        "run_date", "site_name", F.col("station_name").alias("nearest_station"), "station_id",
     )
-    if match_on == "name":
-        names = usable_stations(lists).filter(F.col("station_name").isNotNull()).select(
-            "run_date", F.col("station_name").alias("nearest_station"),
-            F.col("station_id").alias("_attached_id"),
-        ).distinct()
-        attached = assigned.join(names, ["run_date", "nearest_station"], "left")
-        keys = ["run_date", "site_name", "nearest_station"]
-    elif match_on == "id":
-        attached = assigned.withColumn("_attached_id", F.col("_winner_id"))
+    # Responses repeat each other's readings, and sites share stations: distinct before the join.
+    reads = rsp.readings(valid).filter(F.col("station_id").isNotNull()).select(
+        "run_date", "station_id", "value", tm.round_to_slot("reading_ts").alias("slot"),
+    ).distinct()
+    if match_on == "id":
+        rows = assigned.join(reads, ["run_date", "station_id"], "left")
         keys = ["run_date", "site_name", "nearest_station", "station_id"]
-        attached = attached.withColumn("station_id", F.col("_winner_id"))
+    elif match_on == "name":
+        names = usable_stations(lists).select(
+            "run_date", "station_id", F.col("station_name").alias("nearest_station")).distinct()
+        reads = names.join(reads, ["run_date", "station_id"]).drop("station_id").distinct()
+        rows = assigned.join(reads, ["run_date", "nearest_station"], "left")
+        keys = ["run_date", "site_name", "nearest_station"]
     else:
         raise ValueError("match_on must be 'name' or 'id'")
-
-    reads = rsp.readings(valid).filter(F.col("station_id").isNotNull()).select(
-        "run_date",
-        F.col("station_id").alias("_attached_id"),
-        "value",
-        tm.round_to_slot("reading_ts").alias("slot"),
-    )
-    rows = attached.join(reads, ["run_date", "_attached_id"], "left")
     return rows.select(*keys, "value", "slot").distinct()
 
 
@@ -257,21 +232,18 @@ def rainfall_with_fallback(venues: DataFrame, responses: DataFrame) -> DataFrame
         .filter(F.col("slot").isNotNull())
         .groupBy("run_date", "slot", "station_id")
         .agg(F.max("value").alias("value"))
+        .persist()
     )
-    # Bounded by stations x slots x days; reused by the key list and every search round.
-    reporting = reads.join(stations, ["run_date", "station_id"]).persist()
-    slots = reporting.select("run_date", "slot").distinct()
+    slots = station_sets(reads.join(stations, ["run_date", "station_id"]), ["run_date", "slot"]).persist()
     sites = venues.select("site_name", "latitude", "longitude").distinct().filter(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
-    queries = with_group_keys(sites, slots)
-    out = nearest_target(
-        queries, reporting,
-        group_cols=["run_date", "slot"],
-        payload_cols=["station_id", "value"],
-        order_col="station_pos",
+    return (
+        slots.select("run_date", "slot", "station_set")
+        .join(nearest_of_sets(sites, slots), "station_set")
+        .join(reads, ["run_date", "slot", "station_id"])
+        .select("run_date", "site_name", "slot", "station_id", "distance_m", "value")
     )
-    return out.select("run_date", "site_name", "slot", "station_id", "distance_m", "value")
 
 
 # Request time parameter: local wall time in ISO-8601 form without an offset.

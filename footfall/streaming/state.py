@@ -1,11 +1,11 @@
 """Stateful streaming views of the occupancy lake.
 
-Each view is a streaming aggregation whose state store holds one row per key
-(a site, or a site and day), checkpointed with the stream. Update output mode
-emits only the keys a batch changed, and ``foreachBatch`` writes them into
-the view table, replacing just the touched partitions. Late files are
-accepted: the aggregates (latest capture, earliest alert, distinct counts)
-give the same answer in any arrival order, so no watermark is needed and no
+The latest captures and the alerts are streaming aggregations whose state store
+holds one row per key (a site, or a site and day), checkpointed with the
+stream. Update output mode emits only the keys a batch changed, and
+``foreachBatch`` writes them into the view table, replacing just the touched
+partitions. The day summary needs every distinct row, so it keeps those in a
+table by day and not in the state store. Late files are accepted: all three give the same answer in any arrival order, so no watermark is needed and no
 row is dropped for lateness.
 """
 
@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions import text as tx
 from footfall.functions import time as tm
-from footfall.sources.lake import read_table_or_empty
+from footfall.plans.warehouse import OCCUPANCY_TABLE
+from footfall.sources.lake import read_table_or_empty, write_partitions
 from footfall.sources.schemas import OCCUPANCY_LAKE
-from footfall.streaming.common import file_stream, replace_partitions_staged, run_until_caught_up
+from footfall.streaming.common import (
+    append_new_rows, file_stream, replace_partitions_staged, run_until_caught_up,
+)
 
 SITE_BUCKETS = 64
 
@@ -81,40 +84,38 @@ def stream_latest_occupancy(spark: SparkSession, landing: str, table_path: str,
     run_until_caught_up(writer)
 
 
-def stream_site_day_summary(spark: SparkSession, landing: str, table_path: str,
+def stream_site_day_summary(spark: SparkSession, landing: str, table_path: str, rows_path: str,
                             checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Per site and day: distinct rows, numeric rows and their mean, over the whole stream.
 
-    Rows are deduplicated in the state store first, so a file seen twice or
-    a copied file counts once.
+    The distinct rows seen so far are kept in an occupancy table at
+    ``rows_path``, by day, so a file seen twice or a copied file counts once.
+    A batch summarises the days it touches anew, rows without a day included.
     """
     stream = file_stream(spark, landing, OCCUPANCY_LAKE, max_files_per_trigger)
-    distinct = stream.select("site_name", "capacity_text", "as_of").dropDuplicates(
-        ["site_name", "capacity_text", "as_of"]
-    )
-    typed = distinct.filter(F.col("site_name").isNotNull()).select(
-        "site_name",
-        tm.parse_date_prefix("as_of").alias("day"),
-        tx.capacity_pct("capacity_text").alias("occupancy_pct"),
-    )
-    summary = typed.groupBy("site_name", "day").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("occupancy_pct").alias("n_numeric"),
-        F.sum("occupancy_pct").cast("long").alias("_sum"),
-    )
+    spec = OCCUPANCY_TABLE
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        updates = batch.select(
-            "site_name", "day", "n_rows", "n_numeric",
-            (F.col("_sum") / F.col("n_numeric")).alias("mean_pct"),
-            F.col("day").alias("part_day"),
+        append_new_rows(batch, rows_path, spec.columns, spec.partition_col, spec.partition_of,
+                        spec.stored_schema)
+        days = [r[0] for r in spec.with_partition(batch).select(spec.partition_col).distinct().collect()]
+        touched = F.col(spec.partition_col).isin([d for d in days if d is not None])
+        if None in days:
+            touched = touched | F.col(spec.partition_col).isNull()
+        summary = (
+            spec.read(spark, rows_path)
+            .filter(touched & F.col("site_name").isNotNull())
+            .withColumn("occupancy_pct", tx.capacity_pct("capacity_text"))
+            .groupBy("site_name", F.col(spec.partition_col).alias("day"))
+            .agg(
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count("occupancy_pct").alias("n_numeric"),
+                F.avg("occupancy_pct").alias("mean_pct"),
+            )
         )
-        _upsert(updates, table_path, ["site_name", "day"], "part_day")
+        write_partitions(summary.withColumn("part_day", F.col("day")), table_path, ["part_day"])
 
-    writer = (
-        summary.writeStream.outputMode("update").foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
 
 

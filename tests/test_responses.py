@@ -71,3 +71,30 @@ def test_namesake_stations_attach_by_name_but_not_by_id(spark):
              for r in rf.site_rainfall(venues, _responses(spark), match_on="id").collect()}
     assert by_id == {("S1", 0.0, dt.datetime(2024, 3, 4, 7, 0)),
                      ("S1", 1.5, dt.datetime(2024, 3, 4, 22, 30))}
+
+
+def test_a_silent_or_unusable_namesake_adds_no_row(spark):
+    stations = [*STATIONS[:1], ("S3", "North Road", 1.40, 103.90), (None, "North Road", 1.31, 103.81),
+                ("S5", "North Road", None, 103.80)]
+    body = _body(stations, [("2024-03-04T09:00:00+08:00", [("S1", 1.0), ("S5", 7.0)])])
+    responses = spark.createDataFrame([(DAY, dt.datetime(2024, 3, 4, 9, 0), body)],
+                                      "run_date date, requested_at timestamp_ntz, body string")
+    venues = spark.createDataFrame([("near", 1.3001, 103.8001), ("nowhere", None, None)],
+                                   "site_name string, latitude double, longitude double")
+    got = {tuple(r)[1:] for r in rf.site_rainfall(venues, responses).collect()}
+    assert got == {("near", "North Road", 1.0, dt.datetime(2024, 3, 4, 9, 0)),
+                   ("nowhere", None, None, None)}
+
+
+def test_fallback_takes_the_nearest_station_that_reported_in_the_slot(spark):
+    venues = spark.createDataFrame([("site", 1.3001, 103.8001), ("nowhere", None, None)],
+                                   "site_name string, latitude double, longitude double")
+    body = _body(STATIONS, [("2024-03-04T07:00:00+08:00", [("S1", 0.5), ("S2", 0.2)]),
+                            ("2024-03-04T07:05:00+08:00", [("S1", 0.8)]),
+                            ("2024-03-04T08:00:00+08:00", [("S1", None), ("S2", 0.4), ("S3", 9.0)]),
+                            ("2024-03-04T09:00:00+08:00", [("S9", 4.0)])])
+    responses = spark.createDataFrame([(DAY, dt.datetime(2024, 3, 4, 9, 0), body)],
+                                      "run_date date, requested_at timestamp_ntz, body string")
+    got = {(r.site_name, r.slot.hour, r.station_id, r.value)
+           for r in rf.rainfall_with_fallback(venues, responses).collect()}
+    assert got == {("site", 7, "S1", 0.8), ("site", 8, "S2", 0.4)}

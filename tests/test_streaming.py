@@ -57,3 +57,18 @@ def test_latest_occupancy_ignores_stale_late_rows(spark, tmp_path):
     got = {r.site_name: (r.as_of, r.occupancy_pct)
            for r in spark.read.parquet(table).collect()}
     assert got == {"a": ("2024-03-04 10:00:00", 55), "b": ("2024-03-04 07:00:00", 20)}
+
+
+def test_day_summary_counts_copies_once_and_keeps_rows_without_a_day(spark, tmp_path):
+    landing, table, rows, ckpt = (str(tmp_path / name) for name in ("in", "table", "rows", "ckpt"))
+    first = [("a", "40", "2024-03-04 09:00:00"), ("a", "Closed", "2024-03-04 09:30:00"),
+             ("a", "10", "no time"), (None, "10", "2024-03-04 09:00:00")]
+    _land(spark, landing, "f1", first)
+    state.stream_site_day_summary(spark, f"{landing}/*", table, rows, ckpt)
+    _land(spark, landing, "f1-copy", first)
+    _land(spark, landing, "f2", [("b", None, None), ("a", "50", "2024-03-04 10:00:00")])
+    state.stream_site_day_summary(spark, f"{landing}/*", table, rows, ckpt, max_files_per_trigger=1)
+    got = spark.read.parquet(table).select("site_name", "day", "n_rows", "n_numeric", "mean_pct")
+    assert {tuple(r) for r in got.collect()} == {
+        ("a", dt.date(2024, 3, 4), 3, 2, 45.0), ("a", None, 1, 1, 10.0), ("b", None, 1, 0, None)}
+    assert got.count() == 3

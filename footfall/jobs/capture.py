@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.jobs import flows
 from footfall.plans import capture as cap
 from footfall.plans import occupancy as occ
+from footfall.session import scratch_path
 from footfall.sources.tables import Tables
 
 
@@ -19,9 +21,24 @@ def capacity_card_rejects(spark: SparkSession, root: str) -> DataFrame:
     return cap.card_rejects(Tables(spark, root).capacity_pages)
 
 
-def capture_occupancy(spark: SparkSession, root: str) -> DataFrame:
-    """Occupancy snapshot rows of the stored pages, cleaned and stamped."""
-    return cap.capture(Tables(spark, root).capacity_pages)
+def capture_occupancy(spark: SparkSession, root: str, out_path: str | None = None,
+                      strict: bool = False) -> DataFrame:
+    """Occupancy snapshot rows of the stored pages, cleaned and stamped.
+
+    Stores the snapshots and rejects under ``out_path``, by default a fresh
+    folder under the session's checkpoint folder.
+    """
+    out = out_path or scratch_path(spark, "captures")
+    return flows.store_captures(spark, Tables(spark, root).capacity_pages, f"{out}/snapshots",
+                                f"{out}/rejects", strict=strict)
+
+
+def snapshot_day_files(spark: SparkSession, root: str, out_path: str | None = None,
+                       strict: bool = False) -> DataFrame:
+    """The stored snapshots after capturing the pages: one per run and minute, with its object key."""
+    out = out_path or scratch_path(spark, "captures")
+    capture_occupancy(spark, root, out, strict)
+    return cap.read_snapshots(spark, f"{out}/snapshots")
 
 
 def occupancy_facts_with_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -4,18 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.jobs import flows
 from footfall.operators import responses as rsp
 from footfall.plans import catchments as ct
 from footfall.plans import rainfall as rf
+from footfall.plans.geocode import apply_fixes
+from footfall.session import scratch_path
+from footfall.sources.schemas import SITE_RAINFALL_DAILY
 from footfall.sources.tables import Tables
 
 
-def site_rainfall_daily(spark: SparkSession, root: str) -> DataFrame:
-    """For each run date, every site's nearest-station readings aligned to half-hour slots."""
+def site_rainfall_daily(spark: SparkSession, root: str, out_path: str | None = None,
+                        strict: bool = False) -> DataFrame:
+    """For each run date, every site's nearest-station readings aligned to half-hour slots.
+
+    Stores one file per run date, and the unusable responses, under
+    ``out_path`` (by default a fresh folder under the session's checkpoint
+    folder) and returns the stored days.
+    """
+    t, out = Tables(spark, root), out_path or scratch_path(spark, "site-rainfall")
+    flows.store_daily_rainfall(t.venues, t.rain_responses, f"{out}/days", f"{out}/rejects", strict)
+    return spark.read.schema(SITE_RAINFALL_DAILY).parquet(f"{out}/days").select(*SITE_RAINFALL_DAILY.names)
+
+
+def rainfall_point_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Rainfall rows to remove and to add after hand fixes moved sites."""
     t = Tables(spark, root)
-    return rf.site_rainfall(t.venues, t.rain_responses).select(
-        "run_date", "site_name", "nearest_station", "value", "slot"
-    )
+    fixed = apply_fixes(t.venues, t.point_fixes).select("site_name", "latitude", "longitude")
+    return rf.point_repairs(t.venues, fixed, t.rain_archive.unionByName(t.rain_responses))
 
 
 def site_rainfall_by_station_id(spark: SparkSession, root: str) -> DataFrame:
@@ -109,8 +125,16 @@ def rainfall_with_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_catchments(spark: SparkSession, root: str) -> DataFrame:
-    """Voronoi catchment polygon of every rain station per run date, clipped to the network box."""
-    return ct.catchments(Tables(spark, root).rain_responses)
+    """The land nearest to every rain station per run date, as polygons."""
+    t = Tables(spark, root)
+    return ct.catchments(t.rain_responses, t.region_outlines)
+
+
+def station_catchment_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Sites inside each station's catchment, checked against the nearest-station assignment."""
+    t = Tables(spark, root)
+    return ct.catchment_sites(rf.station_assignment(t.venues, t.rain_responses),
+                              ct.catchment_parts(t.rain_responses, t.region_outlines))
 
 
 def rain_request_schedule(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.jobs.capture import occupancy_facts_with_pages
+from footfall.plans import rainfall as rf
 from footfall.plans import warehouse as wh
+from footfall.plans.dashboard import dashboard
+from footfall.session import scratch_path
+from footfall.sources.lake import current_version, replace_table
 from footfall.sources.tables import Tables
 
 
@@ -23,3 +29,27 @@ def lake_load_counts(spark: SparkSession, root: str) -> DataFrame:
 def late_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot files that landed more than an hour after their capture."""
     return wh.late_files(Tables(spark, root).occupancy_lake)
+
+
+def compact_snapshot_days(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Merge snapshot files into one file per day; files and rows of each day before and after."""
+    return wh.compact_days(Tables(spark, root).occupancy_lake, out_path or scratch_path(spark, "snapshot-days"))
+
+
+def dashboard_table(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Refresh the dashboard's table from all raw inputs and return it.
+
+    Archived responses replace the stored rain of their days. The old table
+    serves until the new one is complete; ``table_path`` defaults to a fresh
+    folder under the session's checkpoint folder.
+    """
+    t, path = Tables(spark, root), table_path or scratch_path(spark, "dashboard")
+    columns = ["site_name", "slot", "value"]
+    rain = (
+        t.rainfall_lake.join(rf.answered_days(t.rain_archive), "run_date", "left_anti").select(*columns)
+        .unionByName(rf.backfilled_days(t.venues, t.rain_archive).select(*columns))
+        .unionByName(rf.site_rainfall(t.venues, t.rain_responses).select(*columns))
+    )
+    rows = dashboard(occupancy_facts_with_pages(spark, root), t.venues, rain)
+    replace_table(rows.withColumn("slot_date", F.to_date("slot")), path, "slot_date")
+    return spark.read.parquet(current_version(spark, path)).select(*rows.columns)

@@ -49,6 +49,79 @@ def clip_half_plane(poly: np.ndarray, a: np.ndarray, c: float) -> np.ndarray:
     return np.array(out).reshape(-1, 2)
 
 
+def cut(ring: np.ndarray, a: np.ndarray, c: float) -> list[np.ndarray]:
+    """The parts of any polygon, with bays or not, where ``a · p <= c``, each as a ring of its own."""
+    side = ring @ a - c
+    inside = side <= 0
+    if inside.all():
+        return [ring]
+    if not inside.any():
+        return []
+    turn = -int(np.argmin(inside))
+    ring, side, inside = np.roll(ring, turn, axis=0), np.roll(side, turn), np.roll(inside, turn)
+    # Runs of corners inside, from one crossing of the line to the next.
+    runs: list[list[np.ndarray]] = []
+    for i in range(len(ring)):
+        j = (i + 1) % len(ring)
+        if inside[i]:
+            runs[-1].append(ring[i])
+        if inside[i] != inside[j]:
+            crossing = ring[i] + side[i] / (side[i] - side[j]) * (ring[j] - ring[i])
+            if inside[j]:
+                runs.append([crossing])
+            else:
+                runs[-1].append(crossing)
+    # Along the line, every second stretch between crossings lies in the polygon and joins two run ends.
+    along = np.array([-a[1], a[0]])
+    ends = sorted(((r, last) for r in range(len(runs)) for last in (0, 1)),
+                  key=lambda e: float(runs[e[0]][-e[1]] @ along))
+    across = dict(zip(ends[::2], ends[1::2])) | dict(zip(ends[1::2], ends[::2]))
+    parts, left = [], set(range(len(runs)))
+    while left:
+        first = end = (min(left), 0)
+        part: list[np.ndarray] = []
+        while not part or end != first:
+            r, last = end
+            left.discard(r)
+            part += runs[r][::-1] if last else runs[r]
+            end = across[r, 1 - last]
+        parts.append(np.array(part))
+    return parts
+
+
+def ring_area(ring: np.ndarray) -> float:
+    x, y = ring[:, 0], ring[:, 1]
+    return 0.5 * abs(float(np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1))))
+
+
+def within_cell(ring: np.ndarray, cell: np.ndarray) -> list[np.ndarray]:
+    """The parts of a polygon inside a convex cell whose corners run counter-clockwise."""
+    parts = [ring]
+    for p, q in zip(cell, np.roll(cell, -1, axis=0)):
+        a = np.array([q[1] - p[1], p[0] - q[0]])
+        parts = [piece for part in parts for piece in cut(part, a, float(a @ p))]
+    return [part for part in parts if len(part) >= 3 and ring_area(part) > 0]
+
+
+PART_TYPE = T.ArrayType(T.StructType([
+    T.StructField("xs", T.ArrayType(T.DoubleType())),
+    T.StructField("ys", T.ArrayType(T.DoubleType())),
+    T.StructField("area", T.DoubleType()),
+]))
+
+
+@F.pandas_udf(PART_TYPE)
+def parts_in_cells(xs: pd.Series, ys: pd.Series, ring_x: pd.Series, ring_y: pd.Series) -> pd.Series:
+    """Per row, the parts of a ring inside a convex cell, with their areas."""
+    found = []
+    for cell_x, cell_y, x, y in zip(xs, ys, ring_x, ring_y):
+        parts = []
+        if len(cell_x) >= 3 and len(x) >= 3:
+            parts = within_cell(np.column_stack([x, y]), np.column_stack([cell_x, cell_y]))
+        found.append([{"xs": p[:, 0].tolist(), "ys": p[:, 1].tolist(), "area": ring_area(p)} for p in parts])
+    return pd.Series(found, dtype=object)
+
+
 def voronoi_cell(x: float, y: float, nx, ny, box: tuple[float, float, float, float]):
     """Cell of site (x, y) among neighbours (nx, ny) inside ``box`` (xmin, ymin, xmax, ymax)."""
     xmin, ymin, xmax, ymax = box

@@ -116,6 +116,29 @@ def site_rainfall(venues: DataFrame, responses: DataFrame, match_on: str = "name
     return rows.select(*keys, "value", "slot").distinct()
 
 
+def answered_days(responses: DataFrame) -> DataFrame:
+    """The run dates with a valid response."""
+    return rsp.valid_responses(responses).select("run_date").distinct()
+
+
+def backfilled_days(venues: DataFrame, archive: DataFrame) -> DataFrame:
+    """Site rainfall of the run dates with a valid archived response, with the day's object key."""
+    key = F.format_string(DAILY_OBJECT_KEY, F.date_format("run_date", "yyyy-MM-dd"))
+    return site_rainfall(venues, archive.join(answered_days(archive), "run_date", "left_semi")).select(
+        key.alias("file_key"), "run_date", "site_name", "nearest_station", "value", "slot")
+
+
+def point_repairs(venues: DataFrame, fixed: DataFrame, responses: DataFrame) -> DataFrame:
+    """Rainfall rows that only the old site points give (``remove``) or only the fixed ones (``add``)."""
+    columns = ["run_date", "site_name", "nearest_station", "value", "slot"]
+    old = site_rainfall(venues, responses).select(*columns, F.lit("remove").alias("change"))
+    new = site_rainfall(fixed, responses).select(*columns, F.lit("add").alias("change"))
+    # Both sides are distinct, so a row found twice is in both.
+    return old.unionByName(new).groupBy(*columns).agg(
+        F.count("*").alias("_n"), F.first("change").alias("change")
+    ).filter("_n = 1").select("change", *columns)
+
+
 def far_assignments(assignment: DataFrame, limit_m: float = 5000.0) -> DataFrame:
     """Assignments whose station is more than ``limit_m`` metres away."""
     return assignment.filter(F.col("distance_m") > limit_m).select(

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from footfall.functions import time as tm
 from footfall.sources.lake import (
     append_to_table, current_version, lake_has_files, read_table_or_empty, replace_table, scan_lake,
+    write_partitions,
 )
 from footfall.sources.schemas import OCCUPANCY, SITE_RAINFALL
 
@@ -136,6 +137,23 @@ def lake_delta(lake: DataFrame, table: DataFrame, columns: list[str]) -> DataFra
     return lake.select(*columns).subtract(table.select(*columns))
 
 
+def compact_days(lake: DataFrame, folder: str) -> DataFrame:
+    """Write the lake's distinct rows as one file per day under ``folder``; the old files stay.
+
+    The day is the date that ``as_of`` begins with; rows without one share a
+    file. Returns each day's files and rows before, and its rows after.
+    """
+    columns = OCCUPANCY_TABLE.columns
+    rows = lake.withColumn("day", _as_of_day())
+    write_partitions(rows.select(*columns, "day").distinct().repartition("day"), folder, ["day"])
+    stored = read_table_or_empty(lake.sparkSession, folder, T.StructType(
+        OCCUPANCY.fields + [T.StructField("day", T.DateType())]))
+    before = rows.groupBy("day").agg(
+        F.count_distinct("file_key").alias("n_files"), F.count("*").alias("n_rows_before"))
+    after = stored.groupBy(F.col("day").alias("_day")).agg(F.count("*").alias("n_rows_after"))
+    return before.join(after, F.col("day").eqNullSafe(F.col("_day"))).drop("_day")
+
+
 def late_files(lake: DataFrame, limit_minutes: float = 60.0) -> DataFrame:
     """Snapshot files that landed more than ``limit_minutes`` after their capture."""
     per_file = lake.groupBy("file_key").agg(

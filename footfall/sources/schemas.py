@@ -89,6 +89,15 @@ RAIN_RESPONSES = T.StructType([
     T.StructField("body", S),
 ])
 
+# Land outlines: corner points in order, joined by straight lines in degrees.
+REGION_OUTLINES = T.StructType([
+    T.StructField("region", S),
+    T.StructField("ring", T.ArrayType(T.StructType([
+        T.StructField("latitude", D),
+        T.StructField("longitude", D),
+    ]))),
+])
+
 # The parts of a rainfall response body that the jobs read.
 RESPONSE_BODY = T.StructType([
     T.StructField("code", S),
@@ -120,5 +129,7 @@ TABLES = {
     "occupancy_lake": OCCUPANCY_LAKE,
     "occupancy_store": OCCUPANCY,
     "rainfall_lake": RAINFALL_LAKE,
+    "rain_archive": RAIN_RESPONSES,
     "rain_responses": RAIN_RESPONSES,
+    "region_outlines": REGION_OUTLINES,
 }

@@ -4,9 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.jobs import rainfall as jobs
-from footfall.operators.voronoi import clipped_cells, voronoi_cell
+from footfall.operators import responses as rsp
+from footfall.operators.voronoi import clipped_cells, cut, ring_area, voronoi_cell
+from footfall.plans.catchments import catchment_parts, catchment_sites
+from footfall.plans.rainfall import usable_stations
+from footfall.sources.tables import Tables
 from tests.compare import data_dir
+from tests.geodesy import vincenty
 
 BOX = (0.0, 0.0, 10_000.0, 6_000.0)
 
@@ -55,21 +59,46 @@ def test_single_site_gets_the_whole_box():
     assert cell["area"] == pytest.approx(200.0)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_catchments_tile_the_network_box(spark, scale):
-    df = jobs.station_catchments(spark, data_dir(scale))
-    per_day = df.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("n"), F.countDistinct("station_id").alias("ids"),
-        F.sum("area_km2").alias("area"),
-        F.min("latitude").alias("la0"), F.max("latitude").alias("la1"),
-        F.min("longitude").alias("lo0"), F.max("longitude").alias("lo1"),
-    ).collect()
-    assert per_day
-    for r in per_day:
-        assert r.n == r.ids
-        lat0 = np.radians((r.la0 + r.la1) / 2)
-        # The box is the stations' extent widened by 2 km on every side.
-        w = (r.lo1 - r.lo0) * 111_320 * np.cos(lat0) + 4_000
-        h = (r.la1 - r.la0) * 110_950 + 4_000
-        assert r.area == pytest.approx(w * h / 1e6, rel=0.01)
-    assert df.filter(F.col("polygon_wkt").isNull()).count() == 0
+def test_a_cut_through_bays_gives_separate_parts():
+    comb = np.array([[0, 0], [5, 0], [5, 3], [4, 3], [4, 1], [3, 1], [3, 3], [2, 3], [2, 1], [1, 1], [1, 3], [0, 3]], float)
+    for ring in (comb, comb[::-1], np.vstack([comb, comb[:1]])):
+        teeth = cut(ring, np.array([0.0, -1.0]), -2.0)
+        assert sorted(ring_area(part) for part in teeth) == pytest.approx([1.0, 1.0, 1.0])
+        spine = cut(ring, np.array([0.0, 1.0]), 2.0)
+        assert [ring_area(part) for part in spine] == pytest.approx([8.0])
+
+
+def _inside(ring, lon, lat):
+    crossed = np.zeros(len(lon), bool)
+    for p, q in zip(ring, np.roll(ring, -1, axis=0)):
+        if p[1] != q[1]:
+            crossed ^= ((p[1] > lat) != (q[1] > lat)) & (lon < p[0] + (q[0] - p[0]) * (lat - p[1]) / (q[1] - p[1]))
+    return crossed
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_land_belongs_to_its_nearest_station(spark, scale):
+    t = Tables(spark, data_dir(scale))
+    rings = [np.array([(p.longitude, p.latitude) for p in r.ring if None not in (p.latitude, p.longitude)])
+             for r in t.region_outlines.collect()]
+    corners = np.vstack(rings)
+    lon, lat = np.random.default_rng(7).uniform(corners.min(axis=0) - 0.01, corners.max(axis=0) + 0.01, (400, 2)).T
+    land = np.any([_inside(ring, lon, lat) for ring in rings], axis=0)
+    lists = usable_stations(rsp.last_station_lists(rsp.valid_responses(t.rain_responses)))
+    day = lists.agg(F.max("run_date")).first()[0]
+    stations = lists.filter(F.col("run_date") == day).collect()
+    away = vincenty(lat[:, None], lon[:, None], [s.t_latitude for s in stations], [s.t_longitude for s in stations])
+    points = spark.createDataFrame(
+        [(day, str(i), float(a), float(o), stations[int(away[i].argmin())].station_id) for i, (a, o) in enumerate(zip(lat, lon))],
+        "run_date date, site_name string, site_latitude double, site_longitude double, station_id string")
+    parts = catchment_parts(t.rain_responses, t.region_outlines)
+    found = {int(r.site_name): r.catchment_id for r in catchment_sites(points, parts).collect()}
+    assert len(found) == 400
+    strays = 0
+    for i in range(400):
+        if (found[i] is not None) != land[i]:
+            strays += 1  # a point on the outline itself
+        elif land[i]:
+            own = min(d for d, s in zip(away[i], stations) if s.station_id == found[i])
+            assert own <= away[i].min() + 50
+    assert strays <= 1

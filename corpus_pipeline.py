@@ -39,8 +39,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without passages of 400 bytes that occur again; documents left without a word go."""
-    found = drop_repeated_passages(docs, as_text=True).filter(r"kept rlike '[^\\x20\\x09-\\x0D]'")
+    """Texts without passages of over 50 words, or of 400 bytes, that occur again; documents left without a word go."""
+    found = drop_repeated_passages(docs, as_text=True, words=51).filter(r"kept rlike '[^\\x20\\x09-\\x0D]'")
     return _documents(found, docs.columns, F.col("kept"))
 
 

@@ -1,5 +1,8 @@
 """Remove every byte passage of a given length that the corpus holds more than once.
 
+Passages of a given number of words can go as well; they are searched in the
+same way, with words in place of bytes, and in the same rounds.
+
 Works on sampled suffixes. In each stretch of text one *anchor* is picked by
 content (the least hash of ``SAMPLE`` bytes), so that equal stretches pick equal
 anchors wherever they lie. All passages with one anchor form a *run*, which has
@@ -16,6 +19,8 @@ the rounds miss nothing, and only a few hundredths of all positions are sorted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import anchors, byte_symbols, range_hashes, text_chunks, window_hashes, window_owners
+from footfall.llm.arrays import anchors, byte_symbols, chunk_words, range_hashes, text_chunks, window_hashes, window_owners
 from footfall.llm.exchange import (
     SENT, answered, occurs_again, packed_rows, part_count, read_answers, sent_table, text_bytes, with_rows,
 )
@@ -33,10 +38,23 @@ RESULT = "n_bytes long, n_removed long, n_spans long, kept "
 AGAIN, GOES_ON = 1, 2
 
 
+class View(NamedTuple):
+    """A chunk as symbols, its bytes or its words; passages are ``length`` symbols long.
+
+    Text i owns symbols ``bounds[i]`` to ``bounds[i + 1]``; each symbol has a range of bytes.
+    """
+
+    length: int
+    symbols: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
 class Runs(NamedTuple):
     """Runs of a part, and its distinct run texts in the order in which they are sent."""
 
-    chunk: np.ndarray
+    view: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     text: np.ndarray
@@ -46,55 +64,66 @@ class Runs(NamedTuple):
     counts: np.ndarray
 
 
-def find_runs(texts: pa.Array, length: int, sample: int) -> Runs:
-    """Passages start at ``starts`` to ``ends`` - 1 of a run, each ``length`` bytes long."""
+def views(texts: pa.Array, length: int, words: int | None) -> Iterator[View]:
+    """Every chunk as bytes and, where passages of ``words`` words are wanted, as words."""
+    for chunk in text_chunks(texts):
+        places = np.arange(len(chunk.data) + 1)
+        yield View(length, byte_symbols(chunk.data), chunk.offsets, places[:-1], places[1:])
+        if words:
+            found = chunk_words(chunk)
+            yield View(words, found.hashes, found.bounds, found.starts, found.ends)
+
+
+def find_runs(texts: pa.Array, length: int, words: int | None) -> Runs:
+    """Passages start at ``starts`` to ``ends`` - 1 of a run, each as long as its view says."""
     found = []
-    for number, chunk in enumerate(text_chunks(texts)):
-        places, owners = window_owners(chunk.offsets, length)
+    for number, view in enumerate(views(texts, length, words)):
+        places, owners = window_owners(view.bounds, view.length)
         if not len(places):
             continue
-        symbols = byte_symbols(chunk.data)
-        names = window_hashes(symbols, sample)
-        picked = anchors(names, length - sample + 1)[places]
+        sample = max(1, view.length // 2)
+        names = window_hashes(view.symbols, sample)
+        picked = anchors(names, view.length - sample + 1)[places]
         new = np.flatnonzero(np.r_[True, (picked[1:] != picked[:-1]) | (owners[1:] != owners[:-1])])
         starts, ends = places[new], places[np.r_[new[1:], len(places)] - 1] + 1
-        found.append((np.full(len(new), number), starts, ends, names[picked[new]], range_hashes(symbols, starts, ends - 1 + length)))
-    chunk, starts, ends, own, whole = map(np.concatenate, zip(*found)) if found else (np.zeros(0, t) for t in (int, int, int, "u8", "u8"))
+        found.append((np.full(len(new), number), starts, ends, names[picked[new]], range_hashes(view.symbols, starts, ends - 1 + view.length)))
+    view, starts, ends, own, whole = map(np.concatenate, zip(*found)) if found else (np.zeros(0, t) for t in (int, int, int, "u8", "u8"))
     text_names, firsts, text, counts = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
     order = np.argsort(own[firsts], kind="stable")
     place = np.empty(len(order), int)
     place[order] = np.arange(len(order))
-    return Runs(chunk, starts, ends, place[text], own[firsts][order], text_names[order], firsts[order], counts[order])
+    return Runs(view, starts, ends, place[text], own[firsts][order], text_names[order], firsts[order], counts[order])
 
 
-def passage_names(texts: pa.Array, runs: Runs, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Name, chunk and start of every passage in the chosen runs, chunk by chunk."""
+def passage_names(texts: pa.Array, runs: Runs, chosen: np.ndarray, length: int, words: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Name, view and start of every passage in the chosen runs, view by view."""
     out = [(np.zeros(0, "u8"), np.zeros(0, int), np.zeros(0, int))]
-    for number, chunk in enumerate(text_chunks(texts)):
-        own = chosen[runs.chunk[chosen] == number]
+    for number, view in enumerate(views(texts, length, words)):
+        own = chosen[runs.view[chosen] == number]
         if len(own):
             sizes = runs.ends[own] - runs.starts[own]
             starts = np.repeat(runs.starts[own] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            out.append((range_hashes(byte_symbols(chunk.data), starts, starts + length), np.full(len(starts), number), starts))
+            out.append((range_hashes(view.symbols, starts, starts + view.length), np.full(len(starts), number), starts))
     return tuple(map(np.concatenate, zip(*out)))
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = 400, as_text: bool = False, text: str = "text") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, length: int = 400, as_text: bool = False, text: str = "text", words: int | None = None) -> DataFrame:
     """Per row of ``docs``: ``row`` (its other columns), ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
 
     A byte goes when it lies in a ``length``-byte passage that also starts
     anywhere else in the corpus, in the same text included; passages are judged
-    on the input and may overlap. ``kept`` is binary, since a passage may end
+    on the input and may overlap. With ``words``, so do passages of so many
+    neighbouring words, however short, and the white space between them; words
+    are what ASCII white space separates. ``kept`` is binary, since a passage may end
     inside a character; with ``as_text`` it is a string without such characters.
     Null texts count as empty; shorter texts stay whole.
     """
-    sample = max(1, length // 2)
     parts = part_count(text_bytes(docs, text))
     packed = packed_rows(docs, text)
     packed = packed.select(F.pmod(F.xxhash64("text", "row"), F.lit(parts)).cast("int").alias("part"), "text", "row")
 
     def send_runs(table: pa.Table) -> pa.Table:
-        runs = find_runs(table["text"].combine_chunks(), length, sample)
+        runs = find_runs(table["text"].combine_chunks(), length, words)
         # The last bit of a text's name tells whether the part holds it more than once.
         names = runs.text_names & ~np.uint64(1) | (runs.counts > 1).astype(np.uint64)
         return sent_table(table["part"][0].as_py(), parts, runs.anchor_names, names)
@@ -114,8 +143,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, as_text: bool = F
 
     def send_passages(table: pa.Table, answers: pa.Table) -> pa.Table:
         texts = table["text"].combine_chunks()
-        runs = find_runs(texts, length, sample)
-        names, _, _ = passage_names(texts, runs, runs.firsts[read_answers(answers) & GOES_ON > 0], length)
+        runs = find_runs(texts, length, words)
+        names, _, _ = passage_names(texts, runs, runs.firsts[read_answers(answers) & GOES_ON > 0], length, words)
         names, counts = np.unique(names, return_counts=True)
         return sent_table(table["part"][0].as_py(), parts, names & ~np.uint64(1) | (counts > 1).astype(np.uint64))
 
@@ -124,21 +153,22 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, as_text: bool = F
 
     def settle(table: pa.Table, answers: pa.Table) -> pa.Table:
         texts = table["text"].combine_chunks()
-        runs = find_runs(texts, length, sample)
+        runs = find_runs(texts, length, words)
         round_two = pa.compute.equal(answers["round"], 2)
         first, second = (read_answers(answers.filter(x)) for x in (pa.compute.invert(round_two), round_two))
         again = first[runs.text] & AGAIN > 0
-        names, chunks, starts = passage_names(texts, runs, runs.firsts[first & GOES_ON > 0], length)
+        names, owners, starts = passage_names(texts, runs, runs.firsts[first & GOES_ON > 0], length, words)
         _, place = np.unique(names, return_inverse=True)
         found = second[place] > 0
-        out = []
-        for number, chunk in enumerate(text_chunks(texts)):
+        out, numbered = [], enumerate(views(texts, length, words))
+        for chunk in text_chunks(texts):
             change = np.zeros(len(chunk.data) + 1, int)
-            whole = again & (runs.chunk == number)
-            one = starts[found & (chunks == number)]
-            for begin, end in ((runs.starts[whole], runs.ends[whole] - 1 + length), (one, one + length)):
-                np.add.at(change, begin, 1)
-                np.add.at(change, end, -1)
+            for number, view in islice(numbered, 2 if words else 1):
+                whole = again & (runs.view == number)
+                one = starts[found & (owners == number)]
+                for begin, end in ((runs.starts[whole], runs.ends[whole] - 1 + view.length), (one, one + view.length)):
+                    np.add.at(change, view.starts[begin], 1)
+                    np.add.at(change, view.ends[end - 1], -1)
             gone = np.cumsum(change[:-1]) > 0
             for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:]):
                 lost = gone[a:b]

@@ -20,6 +20,15 @@ def test_each_stage_does_its_part(spark, tmp_path):
     assert all(len(r.ids) > 4 and r.lang == "en" for r in done.values())
 
 
+def test_cuts_short_passages_of_over_50_words(spark):
+    # Made-up passages of 51 words in about 300 bytes, and of 50 words.
+    long, short = (" ".join(f"{name}{i:03}" for i in range(n)) for name, n in (("ab", 51), ("cd", 50)))
+    assert len(long) < 310
+    texts = [f"one {long} two", f"three\n{long}\nfour", f"five {short} six", f"seven {short} eight"]
+    done = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "").orderBy("doc_id").collect()
+    assert [r.text.split() for r in done] == [["one", "two"], ["three", "four"], texts[2].split(), texts[3].split()]
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

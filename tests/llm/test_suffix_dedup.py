@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -49,3 +50,17 @@ def test_text_has_no_half_characters(spark):
     assert [r.kept for r in got] == ["aé", "cè", "plain é"]
     got = drop_repeated_passages(documents(spark, ["aéb", "c\u0129b"]), 2, as_text=True).orderBy("row.doc_id").select("kept").collect()
     assert [r.kept for r in got] == ["a", "c"]
+
+
+def test_words_same_as_comparing_every_passage(spark, many_parts):
+    dice = random.Random(3)
+    passage = dice.choices(["a", "bc", "é", "def"], k=60)
+    texts = [None, "", "a", " ".join(passage)]
+    for _ in range(60):
+        a, b = sorted(dice.sample(range(60), 2))
+        texts.append(dice.choice([" ", "\n", "  "]).join([*dice.choices("xyz", k=dice.randint(0, 7)), *passage[a:b], *dice.choices("xyz", k=3)]))
+    split = [(t or "").split() for t in texts]
+    seen = Counter(tuple(x[i : i + 7]) for x in split for i in range(len(x) - 6))
+    gone = [{j for i in range(len(x) - 6) if seen[tuple(x[i : i + 7])] > 1 for j in range(i, i + 7)} for x in split]
+    got = drop_repeated_passages(documents(spark, texts), 400, as_text=True, words=7).orderBy("row.doc_id").collect()
+    assert [r.kept.split() for r in got] == [[w for i, w in enumerate(x) if i not in g] for x, g in zip(split, gone)]

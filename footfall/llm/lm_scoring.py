@@ -1,10 +1,11 @@
 """Score documents by the difference of two language models' losses.
 
-One model is fitted to trusted documents, the other to all of them. Both are
-models of the next byte after ``ORDER - 1`` others, over the same bytes and with
-the same smoothing, so that only what they were fitted to sets them apart. A
-document's score is the mean, over its bytes, of the first loss less the second:
-low for text like the trusted documents, high for text that only the rest holds.
+One model is fitted to trusted documents, the other to all of them. Both predict
+the next word from up to ``ORDER - 1`` others and back off to fewer, down to the
+share of the word in all documents, which is their shared vocabulary; smoothing
+is the same, so that only what they were fitted to sets them apart. A document's
+score is the mean, over its words, of the first loss less the second: low for
+text like the trusted documents, high for text that only the rest holds.
 """
 
 from __future__ import annotations
@@ -14,27 +15,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Chunk, mixed, text_chunks
+from footfall.llm.arrays import Words, chunk_words, range_hashes, text_chunks
 from footfall.llm.exchange import SENT, answered, packed_rows, part_count, read_answers, sent_table, text_bytes, with_rows
 from footfall.session import table_path
 
-ORDER = 5
-#: Weight of the even spread over all bytes that smooths each context's counts.
-SMOOTHING = 1.0
+ORDER = 3
+#: How many words the prediction from a shorter context counts for.
+SMOOTHING = 8.0
+#: The name of the sequence without words; it counts once for each word.
+NO_WORDS = np.zeros(1, np.uint64)
 
 
-def byte_contexts(chunk: Chunk) -> np.ndarray:
-    """For each byte, a hash of the bytes before it in its text, and the byte itself as the last eight bits."""
-    data = chunk.data.astype(np.uint64)
-    place = np.arange(len(data)) - np.repeat(chunk.offsets[:-1], np.diff(chunk.offsets))
-    context = np.zeros(len(data), np.uint64)
-    for back in range(1, ORDER):
-        before = np.zeros(len(data), np.uint64)
-        # Bytes before the text count as 256.
-        before[back:] = data[:-back]
-        before[place < back] = 256
-        context = context * np.uint64(257) + before
-    return mixed(context) & ~np.uint64(0xFF) | data
+def sequences(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``ORDER``: the words that end a sequence so long in their text, and its hash."""
+    place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
+    ends = [np.flatnonzero(place >= size) for size in range(ORDER)]
+    return [(last, range_hashes(words.hashes, last - size, last + 1)) for size, last in enumerate(ends)]
 
 
 def counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -47,23 +43,37 @@ def counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nda
     return keys[first], np.add.reduceat(weights[order], first) if len(first) else weights
 
 
-def loss_differences(keys: np.ndarray, every: np.ndarray, trusted: np.ndarray) -> np.ndarray:
-    """For each received key, the loss of the trusted model less that of the other."""
-    distinct, place = np.unique(keys, return_inverse=True)
-    context = np.cumsum(np.r_[True, distinct[1:] >> np.uint64(8) != distinct[:-1] >> np.uint64(8)]) - 1
-    logs = []
-    for counts in (every, trusted):
-        own = np.bincount(place, counts)
-        logs.append(np.log((own + SMOOTHING / 256) / (np.bincount(context, own)[context] + SMOOTHING)))
-    return (logs[0] - logs[1]).astype(np.float32)[place]
+def total_counts(keys: np.ndarray, every: np.ndarray, trusted: np.ndarray) -> np.ndarray:
+    """For each received key, its count in all text as the real part and that in trusted text as the imaginary one."""
+    _, place = np.unique(keys, return_inverse=True)
+    return (np.bincount(place, every) + 1j * np.bincount(place, trusted)).astype(np.complex64)[place]
+
+
+def loss_differences(found: list[tuple[np.ndarray, np.ndarray]], n_words: complex) -> np.ndarray:
+    """For each word, the loss of the trusted model less that of the other.
+
+    ``found`` has, for each length, the last words of the sequences and their total counts.
+    """
+    counts = found[0][1]
+    share, logs = counts.real / n_words.real, []
+    for part in (np.real, np.imag):
+        chance = (part(counts) + SMOOTHING * share) / (part(n_words) + SMOOTHING)
+        before = part(counts)
+        for last, own in found[1:]:
+            chance[last] = (part(own) + SMOOTHING * chance[last]) / (before[last - 1] + SMOOTHING)
+            before = np.zeros(len(chance))
+            before[last] = part(own)
+        logs.append(np.log(chance))
+    return logs[0] - logs[1]
 
 
 def score_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: ``row`` (its other columns), ``text``, ``n_bytes`` and ``loss_difference``.
 
     ``trusted`` holds the ids of trusted documents in its column ``doc_id``.
-    A text without bytes, or a null one, has no loss difference. Where no
-    document is trusted, all text is equally unlike it.
+    Words are what ASCII white space separates. A text without words, or a null
+    one, has no loss difference. Where no document is trusted, that model knows
+    only the share of each word in all documents.
     """
     parts = part_count(text_bytes(docs, text))
     packed = packed_rows(docs, text).withColumn("id", F.col(f"row.{doc_id}").cast("long"))
@@ -78,28 +88,34 @@ def score_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id",
         chosen = pa.compute.is_in(table["id"], value_set=labels["id"].combine_chunks()).to_numpy()
         keys, counts = [], []
         for chunk in text_chunks(table["text"].combine_chunks()):
-            own = byte_contexts(chunk)
-            good = np.repeat(chosen[chunk.first : chunk.first + len(chunk.offsets) - 1], np.diff(chunk.offsets))
+            words = chunk_words(chunk)
+            good = np.repeat(chosen[chunk.first : chunk.first + len(chunk.offsets) - 1], np.diff(words.bounds))
             # One 64-bit number holds both counts: all text in the low half, trusted text in the high half.
-            for some, unit in ((own, 1), (own[good], 1 << 32)):
-                found, n = counted(some)
-                keys.append(found)
-                counts.append(n.astype(np.uint64) * np.uint64(unit))
+            keys.append(NO_WORDS)
+            counts.append(np.array([len(good) | int(good.sum()) << 32], np.uint64))
+            for last, own in sequences(words):
+                for some, unit in ((own, 1), (own[good[last]], 1 << 32)):
+                    found, n = counted(some)
+                    keys.append(found)
+                    counts.append(n.astype(np.uint64) * np.uint64(unit))
         return sent_table(table["part"][0].as_py(), parts, *counted(np.concatenate(keys), np.concatenate(counts)))
 
     def judge(keys: np.ndarray) -> np.ndarray:
-        return loss_differences(keys[0], keys[1] & np.uint64(0xFFFFFFFF), keys[1] >> np.uint64(32))
+        return total_counts(keys[0], keys[1] & np.uint64(0xFFFFFFFF), keys[1] >> np.uint64(32))
 
     def settle(table: pa.Table, answers: pa.Table) -> pa.Table:
         chunks = list(text_chunks(table["text"].combine_chunks()))
-        known = counted(np.concatenate([counted(byte_contexts(c))[0] for c in chunks]))[0]
-        values, sizes, sums = read_answers(answers, np.float32), [], []
+        known = np.unique(np.concatenate([NO_WORDS, *(np.unique(own) for c in chunks for _, own in sequences(chunk_words(c)))]))
+        totals, sizes, n_words, sums = read_answers(answers, np.complex64), [], [], []
         for chunk in chunks:
-            total = np.r_[0, np.cumsum(values[np.searchsorted(known, byte_contexts(chunk))], dtype=float)]
+            words = chunk_words(chunk)
+            found = [(last, totals[np.searchsorted(known, own)].astype(complex)) for last, own in sequences(words)]
+            total = np.r_[0, np.cumsum(loss_differences(found, complex(totals[0])))]
             sizes.append(np.diff(chunk.offsets))
-            sums.append(total[chunk.offsets[1:]] - total[chunk.offsets[:-1]])
-        sizes, sums = np.concatenate(sizes), np.concatenate(sums)
-        mean = pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
+            n_words.append(np.diff(words.bounds))
+            sums.append(total[words.bounds[1:]] - total[words.bounds[:-1]])
+        sizes, n_words, sums = map(np.concatenate, (sizes, n_words, sums))
+        mean = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
         return pa.table({"row": table["row"], "text": table["text"], "n_bytes": sizes, "loss_difference": mean})
 
     sent = packed.groupBy("part").cogroup(labels.groupBy("part")).applyInArrow(send, SENT)

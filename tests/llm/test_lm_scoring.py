@@ -3,26 +3,31 @@ import random
 from collections import Counter
 
 from footfall.llm.lm_scoring import score_documents
-from tests.llm.plain import documents
+from tests.llm.plain import documents, words
 
 
 def expected(texts, trusted):
     """Both models by plain counting."""
-    data = [(t or "").encode() for t in texts]
-    grams = lambda x: [((None,) * max(0, 4 - i) + tuple(x[max(0, i - 4) : i]), x[i]) for i in range(len(x))]
+    data = [words(t) for t in texts]
     models = []
     for chosen in (trusted, range(len(data))):
-        pairs = Counter(g for i in chosen for g in grams(data[i]))
-        contexts = Counter()
-        for (context, _), n in pairs.items():
-            contexts[context] += n
-        models.append(lambda g, p=pairs, c=contexts: -math.log((p[g] + 1 / 256) / (c[g[0]] + 1)))
-    return [sum(models[0](g) - models[1](g) for g in grams(x)) / len(x) if x else None for x in data]
+        seen = Counter(tuple(data[i][a:b]) for i in chosen for b in range(len(data[i]) + 1) for a in range(max(0, b - 3), b))
+        models.append((seen, sum(len(data[i]) for i in chosen)))
+    every, total = models[1]
+
+    def loss(model, x, i):
+        seen, size = model
+        chance = (seen[x[i],] + 8 * every[x[i],] / total) / (size + 8)
+        for a in range(i - 1, max(-1, i - 3), -1):
+            chance = (seen[tuple(x[a : i + 1])] + 8 * chance) / (seen[tuple(x[a:i])] + 8)
+        return -math.log(chance)
+
+    return [sum(loss(models[0], x, i) - loss(models[1], x, i) for i in range(len(x))) / len(x) if x else None for x in data]
 
 
 def test_same_scores_as_plain_counting(spark, many_parts):
     dice = random.Random(4)
-    texts = [None, "", "é"] + ["".join(dice.choices("abc é", k=dice.randint(1, 60))) for _ in range(80)]
+    texts = [None, "", " \n", "é"] + ["".join(dice.choices("abc é", k=dice.randint(1, 60))) for _ in range(80)]
     trusted = list(range(0, 60, 3))
     labels = spark.createDataFrame([(i,) for i in [*trusted, None, 10**9, 3]], "doc_id long")
     got = score_documents(documents(spark, texts), labels).orderBy("row.doc_id").collect()
@@ -40,6 +45,16 @@ def test_tells_unseen_documents_apart(spark):
     assert max(got[i] for i in range(101, 200, 2)) < min(got[i] for i in range(100, 200, 2))
 
 
+def test_tells_order_of_words_apart(spark):
+    dice = random.Random(5)
+    names = [f"word{i}" for i in range(30)]
+    # Made-up texts of the same words: each follows the one before it, or they come in any order.
+    texts = [" ".join(names[i:] + names[:i]) if i % 2 else " ".join(dice.sample(names, 30)) for i in range(60)]
+    labels = spark.createDataFrame([(i,) for i in range(1, 30, 2)], "doc_id long")
+    got = {r.row.doc_id: r.loss_difference for r in score_documents(documents(spark, texts), labels).collect()}
+    assert max(got[i] for i in range(31, 60, 2)) + 0.5 < min(got[i] for i in range(30, 60, 2))
+
+
 def test_no_documents_null_ids_and_clashing_columns(spark):
     labels = spark.createDataFrame([(1,)], "doc_id long")
     assert score_documents(documents(spark, []), labels).count() == 0

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows in a part, queries in a slice, and queries that a task scores together.
-PART_ROWS, SLICE_QUERIES, TOGETHER = 16384, 4096, 256
+PART_ROWS, SLICE_QUERIES, TOGETHER = 2048, 4096, 256
 #: Neighbouring dimensions that are indexed, or left out, together.
 STEP = 8
 #: Scaled components stay below this, so that scores are exact in double precision.

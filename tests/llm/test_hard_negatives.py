@@ -27,7 +27,7 @@ def by_hand(rows):
     return sorted(out)
 
 
-@pytest.mark.parametrize("part_rows, slice_queries", [(16384, 4096), (97, 7)])
+@pytest.mark.parametrize("part_rows, slice_queries", [(2048, 4096), (97, 7)])
 def test_equals_comparing_all_pairs(spark, monkeypatch, part_rows, slice_queries):
     monkeypatch.setattr(module, "PART_ROWS", part_rows)
     monkeypatch.setattr(module, "SLICE_QUERIES", slice_queries)

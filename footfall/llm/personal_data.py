@@ -241,13 +241,19 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> D
     return packed.mapInArrow(find, T.StructType([*packed.schema, *T.StructType.fromDDL(SPANS)]))
 
 
-def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def span_digests(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Per document the number of pattern matches of each kind, a digest of their places, and all spans."""
-    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    found = find_personal_data(docs, trained_tagger(corpus_snippets(docs)))
+    found = find_personal_data(docs.select("doc_id", "text"), tagger)
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     exact = F.filter("spans", lambda s: ~s.learned)
+    count = lambda kind: F.size(F.filter(exact, lambda s: s.kind == kind)).cast("long")
     return found.select(
-        "row.doc_id", *[F.size(F.filter(exact, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        "row.doc_id", *[count(k).alias(f"n_{k}") for k in KINDS],
         F.sha2(listed(exact), 256).alias("base_sha256"), listed("spans").alias("spans"),
     )
+
+
+def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``span_digests`` of the documents of a data folder, with a tagger trained on them."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return span_digests(docs, trained_tagger(corpus_snippets(docs)))

@@ -7,9 +7,9 @@ import pytest
 from footfall.llm import personal_data as module
 from footfall.llm.char_tagger import decode
 from footfall.llm.personal_data import (
-    KINDS, corpus_snippets, find_personal_data, labelled_windows, pattern_spans, personal_data, reconciled, tagged_spans, trained_tagger,
+    KINDS, corpus_snippets, find_personal_data, labelled_windows, pattern_spans, personal_data, reconciled, span_digests, tagged_spans, trained_tagger,
 )
-from tests.llm.plain import documents
+from tests.llm.plain import documents, sha
 
 # All addresses and numbers here are made up.
 SNIPPETS = ["Once a small river ran by the old mill, and nobody knew why. ", "Der alte Müller schlief; es war Nacht.\nAm Morgen ging er fort. "] * 3
@@ -89,3 +89,13 @@ def test_documents_with_nulls_repeats_and_clashing_columns(spark, tagger, monkey
     assert corpus_snippets(documents(spark, [None, ""])) == []
     assert len(corpus_snippets(documents(spark, ["a" * 5000] * 500))) == module.SNIPPETS
     assert KINDS == ("email", "ip", "card", "phone")
+
+
+def test_digests_of_documents(spark, tagger):
+    card, mail = "Card 4111111111111111 or 4111111111111112.", "é ana@example.org, bo@example.org"
+    got = {r[0]: tuple(r)[1:] for r in span_digests(documents(spark, [card, mail, None]), tagger).collect()}
+    assert got == {
+        0: (0, 0, 1, 0, sha("card:5:21"), "card:5:21,card:25:41"),
+        1: (2, 0, 0, 0, sha("email:2:17,email:19:33"), "email:2:17,email:19:33"),
+        2: (0, 0, 0, 0, sha(""), ""),
+    }

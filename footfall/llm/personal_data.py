@@ -136,11 +136,13 @@ def trained_tagger(snippets: list[str], steps: int = 360) -> Tagger:
 
 
 def corpus_snippets(docs: DataFrame, text: str = "text") -> list[str]:
-    """At most ``SNIPPETS`` pieces of 2 * WINDOW characters, from places drawn by the text's hash."""
+    """At most ``SNIPPETS`` pieces of 2 * WINDOW characters, of different texts and from places drawn by their hashes."""
     key = F.xxhash64(F.col(text))
+    share = min(1, 4 * SNIPPETS / max(1, docs.count()))
     place = F.pmod(key, F.greatest(F.char_length(text) - 2 * WINDOW, F.lit(1))).cast("int") + 1
-    rows = docs.filter(F.length(text) > 0).select(key.alias("key"), F.substring(text, place, F.lit(2 * WINDOW)).alias("piece"))
-    return [r.piece for r in rows.orderBy("key", "piece").limit(SNIPPETS).collect()]
+    rows = docs.filter((F.length(text) > 0) & (F.pmod(F.shiftright(key, 8), F.lit(1 << 40)) < int(share * (1 << 40))))
+    pieces = rows.select(key.alias("key"), F.substring(text, place, F.lit(2 * WINDOW)).alias("piece")).dropDuplicates(["key"])
+    return [r.piece for r in pieces.orderBy("key").limit(SNIPPETS).collect()]
 
 
 def tagged_spans(tags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

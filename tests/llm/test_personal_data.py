@@ -87,7 +87,7 @@ def test_documents_with_nulls_repeats_and_clashing_columns(spark, tagger, monkey
     assert [s.kind for s in got[4][2]] == ["email"] * 40 + ["ip"] * 40
     assert find_personal_data(documents(spark, []), tagger).count() == 0
     assert corpus_snippets(documents(spark, [None, ""])) == []
-    assert len(corpus_snippets(documents(spark, ["a" * 5000] * 500))) == module.SNIPPETS
+    assert len(corpus_snippets(documents(spark, [f"{i} " * 500 for i in range(500)] * 2))) == module.SNIPPETS
     assert KINDS == ("email", "ip", "card", "phone")
 
 

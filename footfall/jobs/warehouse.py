@@ -9,6 +9,7 @@ from footfall.jobs.capture import occupancy_facts_with_pages
 from footfall.plans import rainfall as rf
 from footfall.plans import warehouse as wh
 from footfall.plans.dashboard import dashboard
+from footfall.plans.estimates import estimates, lost_captures
 from footfall.session import scratch_path
 from footfall.sources.lake import current_version, replace_table
 from footfall.sources.tables import Tables
@@ -36,6 +37,25 @@ def compact_snapshot_days(spark: SparkSession, root: str, out_path: str | None =
     return wh.compact_days(Tables(spark, root).occupancy_lake, out_path or scratch_path(spark, "snapshot-days"))
 
 
+def known_rain(spark: SparkSession, root: str) -> DataFrame:
+    """The most rain known for each site and slot, as ``value``: stored, archived and new days together."""
+    t, columns = Tables(spark, root), ["site_name", "slot", "value"]
+    rain = (
+        t.rainfall_lake.join(rf.answered_days(t.rain_archive), "run_date", "left_anti").select(*columns)
+        .unionByName(rf.backfilled_days(t.venues, t.rain_archive).select(*columns))
+        .unionByName(rf.site_rainfall(t.venues, t.rain_responses).select(*columns))
+    )
+    return rain.groupBy("site_name", "slot").agg(F.max("value").alias("value"))
+
+
+def lost_capture_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Occupancy estimated for lost captures, and for known ones to judge the estimates by."""
+    venues, rain = Tables(spark, root).venues, known_rain(spark, root).checkpoint()
+    rows = dashboard(occupancy_facts_with_pages(spark, root), venues, rain).select(
+        "site_name", "slot", "occupancy_pct", "weather").checkpoint()
+    return estimates(rows, lost_captures(rows, venues), rain)
+
+
 def dashboard_table(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Refresh the dashboard's table from all raw inputs and return it.
 
@@ -43,13 +63,7 @@ def dashboard_table(spark: SparkSession, root: str, table_path: str | None = Non
     serves until the new one is complete; ``table_path`` defaults to a fresh
     folder under the session's checkpoint folder.
     """
-    t, path = Tables(spark, root), table_path or scratch_path(spark, "dashboard")
-    columns = ["site_name", "slot", "value"]
-    rain = (
-        t.rainfall_lake.join(rf.answered_days(t.rain_archive), "run_date", "left_anti").select(*columns)
-        .unionByName(rf.backfilled_days(t.venues, t.rain_archive).select(*columns))
-        .unionByName(rf.site_rainfall(t.venues, t.rain_responses).select(*columns))
-    )
-    rows = dashboard(occupancy_facts_with_pages(spark, root), t.venues, rain)
+    path = table_path or scratch_path(spark, "dashboard")
+    rows = dashboard(occupancy_facts_with_pages(spark, root), Tables(spark, root).venues, known_rain(spark, root))
     replace_table(rows.withColumn("slot_date", F.to_date("slot")), path, "slot_date")
     return spark.read.parquet(current_version(spark, path)).select(*rows.columns)

@@ -39,10 +39,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             .alias("_b")
         ))),
     )
-    # As the only element of an array, a body may have nothing after it, and must have something.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    one = (F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
-           & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
+    # A body followed by its own hash in one array: only a single complete value leaves the hash in second place.
+    mark = F.xxhash64("body")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), mark.cast("string"), F.lit("]")))
+    one = F.try_variant_get(wrapped, "$[1]", "bigint") == mark
     status = (
         F.when(F.col("body").isNotNull() & ~F.coalesce(one, F.lit(False)), F.lit("unparseable"))
         .when(

@@ -98,3 +98,14 @@ def test_fallback_takes_the_nearest_station_that_reported_in_the_slot(spark):
     got = {(r.site_name, r.slot.hour, r.station_id, r.value)
            for r in rf.rainfall_with_fallback(venues, responses).collect()}
     assert got == {("site", 7, "S1", 0.8), ("site", 8, "S2", 0.4)}
+
+
+def test_a_body_must_be_one_whole_json_value(spark):
+    good = _body(STATIONS, [("2024-03-04T22:30:00+08:00", [("S1", 1.5)])])
+    ends = ["", " \n", "]", "], junk", "][", ",1", ",", "}", " x", "]]", '],"end"]']
+    rows = [(DAY, dt.datetime(2024, 3, 4, 7, i), good + end) for i, end in enumerate(ends)]
+    rows += [(DAY, dt.datetime(2024, 3, 4, 8, i), body) for i, body in enumerate(["", "[", "]", "null", "1,2", None])]
+    got = rsp.parse_responses(spark.createDataFrame(rows, "run_date date, requested_at timestamp_ntz, body string"))
+    status = [r.status for r in got.orderBy("requested_at").collect()]
+    assert status[: len(ends)] == ["valid"] * 2 + ["unparseable"] * (len(ends) - 2)
+    assert status[len(ends) :] == ["unparseable"] * 3 + ["no_data", "unparseable", "no_data"]

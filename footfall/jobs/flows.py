@@ -15,8 +15,9 @@ from footfall.operators.html_cards import extract_cards
 from footfall.plans import capture as cap
 from footfall.plans import rainfall as rf
 from footfall.plans import warehouse as wh
+from footfall.plans.names import with_one_name
 from footfall.session import scratch_path
-from footfall.sources.lake import write_partitions
+from footfall.sources.lake import replace_table, write_partitions
 
 
 def refresh_occupancy_table(spark: SparkSession, lake_prefix: str, table_path: str) -> wh.LoadReport:
@@ -65,6 +66,13 @@ def capture_and_load_occupancy(spark: SparkSession, pages: DataFrame, lake_prefi
     return refresh_occupancy_table(spark, lake_prefix, table_path)
 
 
+def repair_site_names(spark: SparkSession, venues: DataFrame, table_path: str) -> None:
+    """Bring each site's rows in the occupancy table under one name; the old table serves until the new one is whole."""
+    spec = wh.OCCUPANCY_TABLE
+    rows = spec.read(spark, table_path).select(*spec.columns)
+    replace_table(spec.with_partition(with_one_name(rows, venues)), table_path, spec.partition_col)
+
+
 def store_daily_rainfall(venues: DataFrame, responses: DataFrame, days: str, rejects: str,
                          strict: bool = False) -> None:
     """Compute site rainfall and store one file per run date, replacing only those dates.

@@ -8,6 +8,7 @@ from footfall.jobs import flows
 from footfall.operators import responses as rsp
 from footfall.plans import catchments as ct
 from footfall.plans import rainfall as rf
+from footfall.plans import station_history as hs
 from footfall.plans.geocode import apply_fixes
 from footfall.session import scratch_path
 from footfall.sources.schemas import SITE_RAINFALL_DAILY
@@ -140,3 +141,15 @@ def station_catchment_sites(spark: SparkSession, root: str) -> DataFrame:
 def rain_request_schedule(spark: SparkSession, root: str) -> DataFrame:
     """Every expected half-hour rainfall request per run date, with stored counts and output key."""
     return rf.request_schedule(Tables(spark, root).rain_responses)
+
+
+def blended_site_rainfall(spark: SparkSession, root: str) -> DataFrame:
+    """Rain per site and slot from the three nearest reporting stations, archived days included."""
+    t = Tables(spark, root)
+    return rf.blended_rainfall(t.venues, t.rain_archive.unionByName(t.rain_responses))
+
+
+def station_history(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Store the daily station lists as validity intervals, and return them as stored."""
+    t, path = Tables(spark, root), table_path or scratch_path(spark, "station-history")
+    return hs.store_history(t.rain_archive.unionByName(t.rain_responses), path)

@@ -16,16 +16,24 @@ card, marked ``no_name`` / ``no_badge`` when a field is missing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from html.parser import HTMLParser
-from typing import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CARD_CLASS = "chakra-card__body"
-NAME_TAG, NAME_CLASS = "p", "chakra-text"
-BADGE_TAG, BADGE_CLASS = "span", "chakra-badge"
+
+class CardMarks(NamedTuple):
+    """Class token of cards, and tag and class token of the names and badges in them."""
+
+    card_class: str = "chakra-card__body"
+    name_tag: str = "p"
+    name_class: str = "chakra-text"
+    badge_tag: str = "span"
+    badge_class: str = "chakra-badge"
+
 
 # HTML void elements: they have no end tag and never contain anything.
 VOID_ELEMENTS = frozenset(
@@ -45,11 +53,12 @@ CARD_SCHEMA = (
 )
 
 
-class _CardParser(HTMLParser):
+class CardParser(HTMLParser):
     """Collects cards and their first name and badge text in one pass."""
 
-    def __init__(self) -> None:
+    def __init__(self, marks: CardMarks = CardMarks()) -> None:
         super().__init__(convert_charrefs=True)
+        self.marks = marks
         self.stack: list[str] = []
         self.cards: list[dict] = []
         self.open_cards: list[tuple[int, dict]] = []
@@ -57,11 +66,11 @@ class _CardParser(HTMLParser):
         self.any_badge = False
 
     @staticmethod
-    def _classes(attrs) -> set[str]:
+    def _classes(attrs) -> list[str]:
         for key, value in attrs:
             if key == "class" and value:
-                return set(value.split())
-        return set()
+                return value.split()
+        return []
 
     def _pop_to(self, depth: int) -> None:
         while len(self.stack) > depth:
@@ -70,20 +79,21 @@ class _CardParser(HTMLParser):
             self.captures = [c for c in self.captures if c[0] < level]
             self.open_cards = [c for c in self.open_cards if c[0] < level]
 
-    def _open(self, tag: str, classes: set[str], void: bool) -> None:
-        if BADGE_CLASS in classes:
+    def _open(self, tag: str, classes: list[str], void: bool) -> None:
+        marks = self.marks
+        if marks.badge_class in classes:
             self.any_badge = True
         depth = len(self.stack)
         for _, card in self.open_cards:
-            if tag == NAME_TAG and NAME_CLASS in classes and card["site_name"] is None:
+            if tag == marks.name_tag and marks.name_class in classes and card["site_name"] is None:
                 card["site_name"] = ""
                 if not void:
                     self.captures.append((depth, card, "site_name"))
-            if tag == BADGE_TAG and BADGE_CLASS in classes and card["badge"] is None:
+            if tag == marks.badge_tag and marks.badge_class in classes and card["badge"] is None:
                 card["badge"] = ""
                 if not void:
                     self.captures.append((depth, card, "badge"))
-        if CARD_CLASS in classes:
+        if marks.card_class in classes:
             card = {"site_name": None, "badge": None}
             self.cards.append(card)
             if not void:
@@ -92,13 +102,13 @@ class _CardParser(HTMLParser):
             self.stack.append(tag)
 
     def handle_starttag(self, tag, attrs):
-        if tag in P_CLOSING_TAGS and NAME_TAG in self.stack:
-            self._pop_to(len(self.stack) - 1 - self.stack[::-1].index(NAME_TAG))
+        if tag in P_CLOSING_TAGS and "p" in self.stack:
+            self._pop_to(len(self.stack) - 1 - self.stack[::-1].index("p"))
         self._open(tag, self._classes(attrs), tag in VOID_ELEMENTS)
 
     def handle_startendtag(self, tag, attrs):
-        if tag in P_CLOSING_TAGS and NAME_TAG in self.stack:
-            self._pop_to(len(self.stack) - 1 - self.stack[::-1].index(NAME_TAG))
+        if tag in P_CLOSING_TAGS and "p" in self.stack:
+            self._pop_to(len(self.stack) - 1 - self.stack[::-1].index("p"))
         self._open(tag, self._classes(attrs), True)
 
     def handle_endtag(self, tag):
@@ -110,11 +120,11 @@ class _CardParser(HTMLParser):
             card[field] += data
 
 
-def parse_page(html: str) -> tuple[str | None, list[dict]]:
+def parse_page(html: str, marks: CardMarks = CardMarks()) -> tuple[str | None, list[dict]]:
     """Page-level reject reason (or None) and the page's cards in document order."""
     if "</html>" not in html:
         return "truncated", []
-    parser = _CardParser()
+    parser = CardParser(marks)
     parser.feed(html)
     parser.close()
     if not parser.any_badge:
@@ -122,12 +132,12 @@ def parse_page(html: str) -> tuple[str | None, list[dict]]:
     return None, parser.cards
 
 
-def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _extract(batches: Iterator[pd.DataFrame], marks: CardMarks) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = {k: [] for k in ("page_id", "captured_us", "card_pos", "site_name", "badge",
                                "reason")}
         for page_id, captured_us, html in zip(pdf["page_id"], pdf["captured_us"], pdf["html"]):
-            reason, cards = parse_page(html)
+            reason, cards = parse_page(html, marks)
             if reason is not None:
                 rows = [(None, None, None, reason)]
             else:
@@ -167,7 +177,7 @@ def spread_thin_input(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key)
 
 
-def extract_cards(pages: DataFrame, ready_only: bool = False) -> DataFrame:
+def extract_cards(pages: DataFrame, ready_only: bool = False, marks: CardMarks = CardMarks()) -> DataFrame:
     """Cards and rejects of ``pages`` (``page_id``, ``captured_at``, ``html``).
 
     Output: ``page_id, card_pos, site_name, badge, reason, captured_at``.
@@ -179,8 +189,8 @@ def extract_cards(pages: DataFrame, ready_only: bool = False) -> DataFrame:
         "page_id", F.unix_micros("captured_at").alias("captured_us"), "html"
     )
     if ready_only:
-        src = src.filter(F.col("html").contains("</html>") & F.col("html").contains(BADGE_CLASS))
-    cards = spread_thin_input(src, "page_id").mapInPandas(_extract, CARD_SCHEMA)
+        src = src.filter(F.col("html").contains("</html>") & F.col("html").contains(marks.badge_class))
+    cards = spread_thin_input(src, "page_id").mapInPandas(lambda batches: _extract(batches, marks), CARD_SCHEMA)
     return cards.select(
         "page_id", "card_pos", "site_name", "badge", "reason",
         F.timestamp_micros("captured_us").alias("captured_at"),

@@ -167,6 +167,48 @@ def nearest_target(
     return out.drop("_qid", target_lat, target_lon)
 
 
+def nearest_few(queries: DataFrame, targets: DataFrame, group_cols: list[str], id_col: str, order_col: str, k: int,
+                start_m: float | None = None) -> DataFrame:
+    """Add ``found``: the ``k`` nearest targets of each query's group, or all if fewer.
+
+    Both sides have ``latitude`` and ``longitude``, never null. ``found`` holds
+    (distance_m, ``order_col``, ``id_col``) in this order, which also settles
+    ties; an id at several points counts once, at the nearest. Queries without a
+    target in their group are left out.
+
+    Targets, the smaller side, are copied to the 27 cubes around them. A query is
+    done when enough targets lie within one cube side, or all have been seen;
+    the others go again with cubes twice as large.
+    """
+    ensure_checkpoint_dir(queries.sparkSession)
+    columns = queries.columns
+    q = queries.withColumns({"_qid": F.monotonically_increasing_id(), "_qp": ecef("latitude", "longitude")})
+    t = targets.select(
+        *group_cols, id_col, order_col, F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")
+    ).withColumn("_tp", ecef("_lat", "_lon")).checkpoint()
+    stats = t.agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct(*group_cols).alias("groups"),
+        *[F.min(f"_tp.{c}").alias(f"lo_{c}") for c in "xyz"], *[F.max(f"_tp.{c}").alias(f"hi_{c}") for c in "xyz"],
+    ).first()
+    remaining = q.join(t.groupBy(*group_cols).agg(F.countDistinct(id_col).alias("_all")), group_cols).checkpoint()
+    done: list[DataFrame] = []
+    size = start_m or _start_size(stats)
+    while not done or not remaining.isEmpty():
+        cubes = t.withColumn("_cell", F.explode(neighbour_cells("_tp", size)))
+        near = remaining.withColumn("_cell", cell_of("_qp", size)).join(cubes, [*group_cols, "_cell"])
+        near = with_geodesic_distance(near.select("_qid", id_col, order_col, "latitude", "longitude", "_lat", "_lon"),
+                                      "latitude", "longitude", "_lat", "_lon")
+        once = near.groupBy("_qid", id_col).agg(F.min(F.struct("distance_m", order_col)).alias("_n"))
+        seen = once.groupBy("_qid").agg(F.array_sort(F.collect_list(F.struct("_n.*", id_col))).alias("found"))
+        close = F.size(F.filter("found", lambda f: f["distance_m"] <= size))
+        enough = F.coalesce((close >= k) | (F.size("found") == F.col("_all")), F.lit(size >= EARTH_SPAN_M))
+        ranked = remaining.join(seen, "_qid", "left").withColumn("_done", enough).checkpoint()
+        done.append(ranked.filter("_done").select(*columns, F.slice("found", 1, k).alias("found")))
+        remaining = ranked.filter("not _done").drop("_done", "found")
+        size *= 2
+    return reduce(DataFrame.unionByName, done)
+
+
 def pairs_within(
     left: DataFrame,
     right: DataFrame,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import text as tx
 from footfall.functions import time as tm
+from footfall.operators.card_layout import learned_marks
 from footfall.operators.html_cards import extract_cards
 from footfall.sources.lake import write_partitions
 from footfall.sources.schemas import OCCUPANCY
@@ -52,6 +53,14 @@ def capture(pages: DataFrame) -> DataFrame:
     return snapshot_rows(extract_cards(pages, ready_only=True))
 
 
+def capture_redesigned(pages: DataFrame, venues: DataFrame) -> DataFrame:
+    """As :func:`capture`, for pages whose class names are not known: those are learned from listed site names."""
+    marks = learned_marks(pages, venues)
+    if marks is None:
+        return capture(pages.limit(0))
+    return snapshot_rows(extract_cards(pages, ready_only=True, marks=marks))
+
+
 def with_capture_minute(rows: DataFrame) -> DataFrame:
     """Add the local day (``yyyy-MM-dd``) and minute (``HHmm``) of ``captured_at``."""
     local = tm.format_wall_time(tm.instant_to_local("captured_at"))

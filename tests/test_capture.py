@@ -76,3 +76,21 @@ def test_every_page_yields_cards_or_a_reason(spark, scale):
     rejected = cap.card_rejects(pages).filter(F.col("card_pos").isNull()).select("page_id")
     covered = cards.union(rejected).distinct().count()
     assert covered == pages.count()
+
+
+def test_pages_with_new_class_names_give_the_same_cards(spark):
+    names = [f"Hall {i} & Pool" for i in range(6)]
+    pages = [(i, CAPTURED, _page([_card(n, f"{10 * i + j}% full" if j else "Closed") for j, n in enumerate(names)])) for i in range(4)]
+    pages += [(9, CAPTURED, _page([_card("Hall 1 & Pool", "3% full")], complete=False))]
+    new = {"chakra-card__body-x": "k1", "chakra-card__body": "k2", "chakra-text": "k3", "chakra-badge": "k4", "css-x": "k5", "css-1": "k6", "css-2": "k7"}
+    redesigned = []
+    for i, at, text in pages:
+        for old, token in new.items():
+            text = text.replace(old, token)
+        redesigned.append((i, at, text))
+    schema = "page_id long, captured_at timestamp, html string"
+    venues = spark.createDataFrame([(n,) for n in names[:2]] + [("On no page",)], "site_name string")
+    got = cap.capture_redesigned(spark.createDataFrame(redesigned, schema), venues)
+    want = cap.capture(spark.createDataFrame(pages, schema))
+    assert want.count() == 24 and sorted(got.collect()) == sorted(want.collect())
+    assert cap.capture_redesigned(spark.createDataFrame(redesigned, schema), venues.limit(0)).count() == 0

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import flows
 from footfall.plans import capture as cap
+from footfall.plans import changes
 from footfall.plans import occupancy as occ
+from footfall.plans import summaries as sm
 from footfall.session import scratch_path
 from footfall.sources.tables import Tables
 
@@ -47,3 +49,22 @@ def occupancy_facts_with_pages(spark: SparkSession, root: str) -> DataFrame:
     captured = cap.capture(t.capacity_pages).select(*occ.OBS_COLS)
     rows = occ.observations(t.occupancy_store, t.occupancy_lake).unionByName(captured)
     return occ.facts_from_rows(rows)
+
+
+def occupancy_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of days between which a site became lastingly busier or quieter."""
+    return changes.occupancy_shifts(occupancy_facts_with_pages(spark, root))
+
+
+def occupancy_period_reports(spark: SparkSession, root: str, summaries_path: str | None = None) -> DataFrame:
+    """Weekly, monthly and all-time reports from stored daily summaries.
+
+    The table and the lake are summarised first; then the pages not yet captured
+    come in, and only the dates they touch are summarised again.
+    """
+    t, path = Tables(spark, root), summaries_path or scratch_path(spark, "daily-summaries")
+    stored = occ.observations(t.occupancy_store, t.occupancy_lake)
+    sm.renew_summaries(stored, stored, path)
+    captured = cap.capture(t.capacity_pages).select(*occ.OBS_COLS).checkpoint()
+    sm.renew_summaries(stored.unionByName(captured), captured, path)
+    return sm.period_reports(sm.read_summaries(spark, path))

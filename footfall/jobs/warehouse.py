@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs.capture import occupancy_facts_with_pages
+from footfall.plans import changes
 from footfall.plans import rainfall as rf
 from footfall.plans import warehouse as wh
 from footfall.plans.dashboard import dashboard
@@ -48,11 +49,20 @@ def known_rain(spark: SparkSession, root: str) -> DataFrame:
     return rain.groupBy("site_name", "slot").agg(F.max("value").alias("value"))
 
 
+def _labelled_facts(spark: SparkSession, root: str, rain: DataFrame) -> DataFrame:
+    rows = dashboard(occupancy_facts_with_pages(spark, root), Tables(spark, root).venues, rain)
+    return rows.select("site_name", "slot", "occupancy_pct", "weather")
+
+
+def rain_effect_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's rain effect over all known weather, with a 95 percent interval."""
+    return changes.rain_effect_intervals(_labelled_facts(spark, root, known_rain(spark, root)))
+
+
 def lost_capture_estimates(spark: SparkSession, root: str) -> DataFrame:
     """Occupancy estimated for lost captures, and for known ones to judge the estimates by."""
     venues, rain = Tables(spark, root).venues, known_rain(spark, root).checkpoint()
-    rows = dashboard(occupancy_facts_with_pages(spark, root), venues, rain).select(
-        "site_name", "slot", "occupancy_pct", "weather").checkpoint()
+    rows = _labelled_facts(spark, root, rain).checkpoint()
     return estimates(rows, lost_captures(rows, venues), rain)
 
 

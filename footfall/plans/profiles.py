@@ -194,7 +194,8 @@ def _nearest_centroid(profile: F.Column, centroids: list[list[float]],
 
     A tie keeps ``current`` when it is among the nearest, else goes to the
     smaller index, so a fixed point is never left for an equally good one.
-    Differences within rounding are ties too, or sites could move for ever.
+    Differences within rounding of the profile's own size are ties too, or
+    sites could move for ever between centroids that ought to be equal.
     """
     dists = F.array(*[
         F.struct(_squared_distance(profile, F.array(*[F.lit(v) for v in c])).alias("d"),
@@ -204,7 +205,8 @@ def _nearest_centroid(profile: F.Column, centroids: list[list[float]],
     best = F.array_min(dists)
     if current is None:
         return best["i"]
-    return F.when(F.element_at(dists, current + 1)["d"] <= best["d"] * (1 + 1e-12), current).otherwise(best["i"])
+    size = F.aggregate(profile, F.lit(0.0), lambda s, v: s + v * v)
+    return F.when(F.element_at(dists, current + 1)["d"] <= best["d"] * (1 + 1e-12) + size * 1e-14, current).otherwise(best["i"])
 
 
 def _centroids(assigned: DataFrame, k: int) -> dict[int, list[float]]:

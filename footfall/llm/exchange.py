@@ -48,15 +48,20 @@ def with_rows(packed: DataFrame, added: str) -> T.StructType:
     return T.StructType([packed.schema["row"], *T.StructType.fromDDL(added)])
 
 
+def planes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on: those of sorted or small values compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
 def pack(columns: Iterable[np.ndarray]) -> bytes:
-    """Columns of 8-byte values, byte plane by byte plane: those of sorted values compress well."""
-    return b"".join(c.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns)
+    """Columns of 8-byte values, each byte plane by byte plane."""
+    return b"".join(planes(c.astype("<u8")) for c in columns)
 
 
 def unpack(data: bytes, columns: int) -> np.ndarray:
     """An array of shape (columns, keys)."""
-    planes = np.frombuffer(data, np.uint8).reshape(columns, 8, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u8")[..., 0]
+    cut = np.frombuffer(data, np.uint8).reshape(columns, 8, -1)
+    return np.ascontiguousarray(cut.transpose(0, 2, 1)).view("<u8")[..., 0]
 
 
 def bucket_edges(sorted_keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -88,15 +93,18 @@ def answered(sent: DataFrame, columns: int, judge: Callable[[np.ndarray], np.nda
         sizes = [x.shape[1] for x in received]
         answers = judge(np.concatenate(received, axis=1))
         cut = np.split(answers, np.cumsum(sizes)[:-1])
-        return pa.table({"part": table["part"], "bucket": table["bucket"], "answers": pa.array([x.tobytes() for x in cut], pa.binary())})
+        return pa.table({"part": table["part"], "bucket": table["bucket"], "answers": pa.array([planes(x) for x in cut], pa.binary())})
 
     return sent.groupBy("bucket").applyInArrow(answer, ANSWERS)
 
 
 def read_answers(table: pa.Table, kind: type = np.uint8) -> np.ndarray:
     """A part's answers in the order of its sorted keys."""
-    table = table.sort_by("bucket")
-    return np.frombuffer(b"".join(x.as_py() for x in table["answers"]), kind)
+    size, found = np.dtype(kind).itemsize, [np.zeros(0, kind)]
+    for answers in table.sort_by("bucket")["answers"]:
+        cut = np.frombuffer(answers.as_buffer(), np.uint8).reshape(size, -1)
+        found.append(np.ascontiguousarray(cut.T).view(kind)[:, 0])
+    return np.concatenate(found)
 
 
 def occurs_again(keys: np.ndarray) -> np.ndarray:

@@ -2,78 +2,140 @@
 
 One model is fitted to trusted documents, the other to all of them. Both predict
 the next word from up to ``ORDER - 1`` others and back off to fewer, down to the
-share of the word in all documents, which is their shared vocabulary; smoothing
-is the same, so that only what they were fitted to sets them apart. A document's
-score is the mean, over its words, of the first loss less the second: low for
-text like the trusted documents, high for text that only the rest holds.
+share of the word in all documents, which is their shared vocabulary. Counts of all
+documents are scaled to the size of the trusted ones, so that smoothing weighs alike
+and only what the models were fitted to sets them apart. A document's
+own words are taken out of both models before they score it: otherwise the score
+would tell which documents were trusted, not which are like them. The score is the
+mean, over the words, of the first loss less the second: low for text like the
+trusted documents, high for text that only the rest holds.
+
+Sequences are counted over the whole corpus in two rounds. The longest ones go
+out in the second, and only where both shorter ones within them also occur in
+another part of the corpus: the others cannot occur there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Words, chunk_words, range_hashes, text_chunks
+from footfall.llm.arrays import Chunk, Words, chunk_words, mixed, range_hashes, text_chunks
 from footfall.llm.exchange import SENT, answered, packed_rows, part_count, read_answers, sent_table, text_bytes, with_rows
 from footfall.session import table_path
 
 ORDER = 3
 #: How many words the prediction from a shorter context counts for.
 SMOOTHING = 8.0
-#: The name of the sequence without words; it counts once for each word.
-NO_WORDS = np.zeros(1, np.uint64)
+TAG = np.uint64(1)
 
 
 def sequences(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length up to ``ORDER``: the words that end a sequence so long in their text, and its hash."""
+    """For each length from 0 to ``ORDER``: the words that end a sequence so long in their text, and its hash.
+
+    The sequence without words comes once for each word.
+    """
     place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
     ends = [np.flatnonzero(place >= size) for size in range(ORDER)]
-    return [(last, range_hashes(words.hashes, last - size, last + 1)) for size, last in enumerate(ends)]
+    longer = [(last, range_hashes(words.hashes, last - size, last + 1)) for size, last in enumerate(ends)]
+    return [(ends[0], np.zeros(len(place), np.uint64)), *longer]
+
 
+def counted(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, each with two counts in one number: all in the low half, trusted ones in the high half."""
+    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    for own, good in found:
+        for some, unit in ((own, 1), (own[good], 1 << 32)):
+            some = np.sort(some)
+            first = np.flatnonzero(np.r_[True, some[1:] != some[:-1]][: len(some)])
+            keys.append(some[first])
+            counts.append(np.diff(np.r_[first, len(some)]).astype(np.uint64) * np.uint64(unit))
+    every, numbers = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(every)
+    every = every[order]
+    first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]][: len(every)])
+    return every[first], np.add.reduceat(numbers[order], first) if len(first) else numbers
 
-def counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with how often each comes or what its weights add up to."""
-    order = np.argsort(keys) if weights is not None else None
-    keys = np.sort(keys) if order is None else keys[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-    if weights is None:
-        return keys[first], np.diff(np.r_[first, len(keys)])
-    return keys[first], np.add.reduceat(weights[order], first) if len(first) else weights
 
+def both_counts(numbers: np.ndarray) -> np.ndarray:
+    """The count in all text as the real part, that in trusted text as the imaginary one."""
+    return (numbers & np.uint64(0xFFFFFFFF)) + 1j * (numbers >> np.uint64(32))
 
-def total_counts(keys: np.ndarray, every: np.ndarray, trusted: np.ndarray) -> np.ndarray:
-    """For each received key, its count in all text as the real part and that in trusted text as the imaginary one."""
-    _, place = np.unique(keys, return_inverse=True)
-    return (np.bincount(place, every) + 1j * np.bincount(place, trusted)).astype(np.complex64)[place]
 
+def counts_elsewhere(keys: np.ndarray) -> np.ndarray:
+    """For each received key, its counts in all parts but the one that sent it."""
+    _, place = np.unique(keys[0], return_inverse=True)
+    own = both_counts(keys[1])
+    return (np.bincount(place, own.real)[place] - own.real + 1j * (np.bincount(place, own.imag)[place] - own.imag)).astype(np.complex64)
 
-def loss_differences(found: list[tuple[np.ndarray, np.ndarray]], n_words: complex) -> np.ndarray:
-    """For each word, the loss of the trusted model less that of the other.
 
-    ``found`` has, for each length, the last words of the sequences and their total counts.
+def tagged(found: list[tuple[np.ndarray, np.ndarray]], known: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
+    """The longest sequences' hashes, whose last bit tells whether both shorter ones within occur in another part."""
+    (ends, pairs), (last, own) = found[-2:]
+    shared = np.zeros(len(found[0][0]), bool)
+    shared[ends] = elsewhere[np.searchsorted(known, pairs)].real > 0
+    return own & ~TAG | (shared[last] & shared[last - 1]).astype(np.uint64)
+
+
+def loss_differences(found: list[tuple[np.ndarray, np.ndarray]], owners: np.ndarray, hashes: list[np.ndarray], good: np.ndarray) -> np.ndarray:
+    """For each word, the loss of the trusted model less that of the other, both without the word's own text.
+
+    ``found`` has, for each length, the last words of the sequences and their counts in the corpus.
     """
-    counts = found[0][1]
-    share, logs = counts.real / n_words.real, []
-    for part in (np.real, np.imag):
-        chance = (part(counts) + SMOOTHING * share) / (part(n_words) + SMOOTHING)
-        before = part(counts)
-        for last, own in found[1:]:
-            chance[last] = (part(own) + SMOOTHING * chance[last]) / (before[last - 1] + SMOOTHING)
+    share, others = found[1][1].real / found[0][1].real, []
+    for (last, counts), own in zip(found, hashes):
+        _, place, n = np.unique(own + mixed(owners[last].astype(np.uint64)), return_inverse=True, return_counts=True)
+        others.append(counts - n[place] * (1 + 1j * good[last]))
+    size = others[0].imag
+    scale, logs = size / np.maximum(others[0].real, 1), []
+    for part, weight in ((np.real, scale), (np.imag, np.ones(len(scale)))):
+        before = part(others[1]) * weight
+        chance = (before + SMOOTHING * share) / (size + SMOOTHING)
+        for (last, _), counts in zip(found[2:], others[2:]):
+            here = part(counts) * weight[last]
+            chance[last] = (here + SMOOTHING * chance[last]) / (before[last - 1] + SMOOTHING)
             before = np.zeros(len(chance))
-            before[last] = part(own)
+            before[last] = here
         logs.append(np.log(chance))
     return logs[0] - logs[1]
 
 
+def part_words(table: pa.Table, side: pa.Table) -> Iterator[tuple[Chunk, Words, np.ndarray]]:
+    """Each chunk of a part with its words, and which of them are trusted."""
+    chosen = pc.is_in(table["id"], value_set=side["id"].combine_chunks().drop_null()).to_numpy()
+    for chunk in text_chunks(table["text"].combine_chunks()):
+        words = chunk_words(chunk)
+        yield chunk, words, np.repeat(chosen[chunk.first : chunk.first + len(chunk.offsets) - 1], np.diff(words.bounds))
+
+
+def short_counts(table: pa.Table, side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Counts, within a part, of all sequences but the longest."""
+    return counted((own, good[last]) for _, words, good in part_words(table, side) for last, own in sequences(words)[:-1])
+
+
+def long_counts(table: pa.Table, side: pa.Table, known: np.ndarray, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts, within a part, of the longest sequences by their tagged hashes."""
+    found = ((sequences(words), good) for _, words, good in part_words(table, side))
+    return counted((tagged(own, known, elsewhere), good[own[-1][0]]) for own, good in found)
+
+
+def round_answers(side: pa.Table, number: int) -> np.ndarray:
+    return read_answers(side.filter(pc.equal(side["round"], number)), np.complex64)
+
+
 def score_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: ``row`` (its other columns), ``text``, ``n_bytes`` and ``loss_difference``.
 
     ``trusted`` holds the ids of trusted documents in its column ``doc_id``.
     Words are what ASCII white space separates. A text without words, or a null
-    one, has no loss difference. Where no document is trusted, that model knows
-    only the share of each word in all documents.
+    one, has no loss difference. Where no other document is trusted, there is
+    nothing to compare with and the difference is 0. Repeated rows are documents
+    of their own.
     """
     parts = part_count(text_bytes(docs, text))
     packed = packed_rows(docs, text).withColumn("id", F.col(f"row.{doc_id}").cast("long"))
@@ -82,35 +144,31 @@ def score_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id",
     labels = trusted.select(F.col(doc_id).cast("long").alias("id")).filter("id is not null").distinct()
     labels = labels.select("id", F.pmod(F.xxhash64("id", F.lit(None).cast("string")), F.lit(parts)).cast("int").alias("part"))
 
-    def send(table: pa.Table, labels: pa.Table) -> pa.Table:
-        if not len(table):
-            return sent_table(0, parts, np.zeros(0, np.uint64), np.zeros(0, np.uint64))
-        chosen = pa.compute.is_in(table["id"], value_set=labels["id"].combine_chunks()).to_numpy()
-        keys, counts = [], []
-        for chunk in text_chunks(table["text"].combine_chunks()):
-            words = chunk_words(chunk)
-            good = np.repeat(chosen[chunk.first : chunk.first + len(chunk.offsets) - 1], np.diff(words.bounds))
-            # One 64-bit number holds both counts: all text in the low half, trusted text in the high half.
-            keys.append(NO_WORDS)
-            counts.append(np.array([len(good) | int(good.sum()) << 32], np.uint64))
-            for last, own in sequences(words):
-                for some, unit in ((own, 1), (own[good[last]], 1 << 32)):
-                    found, n = counted(some)
-                    keys.append(found)
-                    counts.append(n.astype(np.uint64) * np.uint64(unit))
-        return sent_table(table["part"][0].as_py(), parts, *counted(np.concatenate(keys), np.concatenate(counts)))
-
-    def judge(keys: np.ndarray) -> np.ndarray:
-        return total_counts(keys[0], keys[1] & np.uint64(0xFFFFFFFF), keys[1] >> np.uint64(32))
-
-    def settle(table: pa.Table, answers: pa.Table) -> pa.Table:
-        chunks = list(text_chunks(table["text"].combine_chunks()))
-        known = np.unique(np.concatenate([NO_WORDS, *(np.unique(own) for c in chunks for _, own in sequences(chunk_words(c)))]))
-        totals, sizes, n_words, sums = read_answers(answers, np.complex64), [], [], []
-        for chunk in chunks:
-            words = chunk_words(chunk)
-            found = [(last, totals[np.searchsorted(known, own)].astype(complex)) for last, own in sequences(words)]
-            total = np.r_[0, np.cumsum(loss_differences(found, complex(totals[0])))]
+    def sent(table: pa.Table, side: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        return sent_table((table if len(table) else side)["part"][0].as_py(), parts, keys, counts)
+
+    def send_short(table: pa.Table, side: pa.Table) -> pa.Table:
+        return sent(table, side, *short_counts(table, side))
+
+    def send_long(table: pa.Table, side: pa.Table) -> pa.Table:
+        known, _ = short_counts(table, side)
+        keys, counts = long_counts(table, side, known, round_answers(side, 1))
+        asked = keys & TAG > 0
+        return sent(table, side, keys[asked], counts[asked])
+
+    def settle(table: pa.Table, side: pa.Table) -> pa.Table:
+        known, counts = short_counts(table, side)
+        elsewhere = round_answers(side, 1)
+        long_keys, long_own = long_counts(table, side, known, elsewhere)
+        short_totals, long_totals = both_counts(counts) + elsewhere, both_counts(long_own)
+        long_totals[long_keys & TAG > 0] += round_answers(side, 2)
+        sizes, n_words, sums = ([np.zeros(0, kind)] for kind in (int, int, float))
+        for chunk, words, good in part_words(table, side):
+            own = sequences(words)
+            hashes = [*(keys for _, keys in own[:-1]), tagged(own, known, elsewhere)]
+            totals = [*(short_totals[np.searchsorted(known, keys)] for keys in hashes[:-1]), long_totals[np.searchsorted(long_keys, hashes[-1])]]
+            owners = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+            total = np.r_[0, np.cumsum(loss_differences([(last, n) for (last, _), n in zip(own, totals)], owners, hashes, good))]
             sizes.append(np.diff(chunk.offsets))
             n_words.append(np.diff(words.bounds))
             sums.append(total[words.bounds[1:]] - total[words.bounds[:-1]])
@@ -118,9 +176,14 @@ def score_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id",
         mean = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
         return pa.table({"row": table["row"], "text": table["text"], "n_bytes": sizes, "loss_difference": mean})
 
-    sent = packed.groupBy("part").cogroup(labels.groupBy("part")).applyInArrow(send, SENT)
-    answers = answered(sent, 2, judge)
-    return packed.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(settle, with_rows(packed, "text string, n_bytes long, loss_difference double"))
+    def asked(side: DataFrame, send) -> DataFrame:
+        return packed.groupBy("part").cogroup(side.groupBy("part")).applyInArrow(send, SENT)
+
+    side = labels.select("part", "id", *[F.lit(None).cast(kind).alias(name) for name, kind in (("bucket", "int"), ("answers", "binary"), ("round", "int"))])
+    for number, send in enumerate((send_short, send_long), 1):
+        answers = answered(asked(side, send), 2, counts_elsewhere).withColumn("round", F.lit(number))
+        side = side.unionByName(answers, allowMissingColumns=True)
+    return packed.groupBy("part").cogroup(side.groupBy("part")).applyInArrow(settle, with_rows(packed, "text string, n_bytes long, loss_difference double"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

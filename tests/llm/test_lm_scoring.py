@@ -6,23 +6,32 @@ from footfall.llm.lm_scoring import score_documents
 from tests.llm.plain import documents, words
 
 
+def counts(texts):
+    """How often each run of up to three words comes, and how many words there are, under the empty run."""
+    seen = Counter(tuple(x[a:b]) for x in texts for b in range(len(x) + 1) for a in range(max(0, b - 3), b))
+    seen[()] = sum(map(len, texts))
+    return seen
+
+
 def expected(texts, trusted):
-    """Both models by plain counting."""
+    """Both models by plain counting, each without the text that it scores."""
     data = [words(t) for t in texts]
-    models = []
-    for chosen in (trusted, range(len(data))):
-        seen = Counter(tuple(data[i][a:b]) for i in chosen for b in range(len(data[i]) + 1) for a in range(max(0, b - 3), b))
-        models.append((seen, sum(len(data[i]) for i in chosen)))
-    every, total = models[1]
-
-    def loss(model, x, i):
-        seen, size = model
-        chance = (seen[x[i],] + 8 * every[x[i],] / total) / (size + 8)
+    every, good = counts(data), counts([data[i] for i in trusted])
+
+    def loss(model, scale, x, i):
+        chance = every[x[i],] / every[()]
+        chance = (scale * model[x[i],] + 8 * chance) / (scale * model[()] + 8)
         for a in range(i - 1, max(-1, i - 3), -1):
-            chance = (seen[tuple(x[a : i + 1])] + 8 * chance) / (seen[tuple(x[a:i])] + 8)
+            chance = (scale * model[tuple(x[a : i + 1])] + 8 * chance) / (scale * model[tuple(x[a:i])] + 8)
         return -math.log(chance)
 
-    return [sum(loss(models[0], x, i) - loss(models[1], x, i) for i in range(len(x))) / len(x) if x else None for x in data]
+    scores = []
+    for n, x in enumerate(data):
+        own = counts([x])
+        models = [{k: model[k] - own[k] * out for k in own} for model, out in ((good, n in trusted), (every, True))]
+        scale = models[0][()] / models[1][()] if x else 0
+        scores.append(sum(loss(models[0], 1, x, i) - loss(models[1], scale, x, i) for i in range(len(x))) / len(x) if x else None)
+    return scores
 
 
 def test_same_scores_as_plain_counting(spark, many_parts):

@@ -139,4 +139,6 @@ def anchors(hashes: np.ndarray, width: int) -> np.ndarray:
     blocks = keys.reshape(-1, width)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return (np.minimum(behind[:n], ahead[width - 1 : width - 1 + n]) & low).astype(np.int64)
+    picked = (np.minimum(behind[:n], ahead[width - 1 : width - 1 + n]) & low).astype(np.int64)
+    # The keys hold the last 28 bits of a position; the run's own place tells the rest.
+    return np.arange(n) + (picked - np.arange(n) & int(low))

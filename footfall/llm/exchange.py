@@ -48,20 +48,28 @@ def with_rows(packed: DataFrame, added: str) -> T.StructType:
     return T.StructType([packed.schema["row"], *T.StructType.fromDDL(added)])
 
 
-def planes(values: np.ndarray) -> bytes:
-    """All first bytes, then all second ones, and so on: those of sorted or small values compress well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+def pack(columns: Iterable[np.ndarray]) -> bytes:
+    """Columns, each byte plane by byte plane, which small or sorted values fill with equal bytes, then compressed."""
+    raw = b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
-def pack(columns: Iterable[np.ndarray]) -> bytes:
-    """Columns of 8-byte values, each byte plane by byte plane."""
-    return b"".join(planes(c.astype("<u8")) for c in columns)
+def unpack(data: bytes, columns: int, kind: type) -> np.ndarray:
+    """An array of shape (columns, values)."""
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    planes = np.frombuffer(raw, np.uint8).reshape(columns, np.dtype(kind).itemsize, -1)
+    return planes.transpose(0, 2, 1).copy().view(kind)[..., 0]
+
+
+def pack_keys(columns: list[np.ndarray]) -> bytes:
+    """Columns of 8-byte values; the first is sorted, so its steps are kept."""
+    return pack([np.diff(columns[0], prepend=np.uint64(0)), *columns[1:]])
 
 
-def unpack(data: bytes, columns: int) -> np.ndarray:
-    """An array of shape (columns, keys)."""
-    cut = np.frombuffer(data, np.uint8).reshape(columns, 8, -1)
-    return np.ascontiguousarray(cut.transpose(0, 2, 1)).view("<u8")[..., 0]
+def unpack_keys(data: bytes, columns: int) -> np.ndarray:
+    found = unpack(data, columns, np.uint64)
+    found[0] = np.cumsum(found[0], dtype=np.uint64)
+    return found
 
 
 def bucket_edges(sorted_keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -80,7 +88,7 @@ def sent_table(part: int, buckets: int, *columns: np.ndarray) -> pa.Table:
     return pa.table({
         "part": pa.array(np.full(len(full), part), pa.int32()),
         "bucket": pa.array(full, pa.int32()),
-        "keys": pa.array([pack(c[edges[b] : edges[b + 1]] for c in columns) for b in full], pa.binary()),
+        "keys": pa.array([pack_keys([c[edges[b] : edges[b + 1]] for c in columns]) for b in full], pa.binary()),
     })
 
 
@@ -89,22 +97,19 @@ def answered(sent: DataFrame, columns: int, judge: Callable[[np.ndarray], np.nda
 
     def answer(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
-        received = [unpack(x.as_buffer(), columns) for x in table["keys"]]
+        received = [unpack_keys(x.as_py(), columns) for x in table["keys"]]
         sizes = [x.shape[1] for x in received]
         answers = judge(np.concatenate(received, axis=1))
         cut = np.split(answers, np.cumsum(sizes)[:-1])
-        return pa.table({"part": table["part"], "bucket": table["bucket"], "answers": pa.array([planes(x) for x in cut], pa.binary())})
+        return pa.table({"part": table["part"], "bucket": table["bucket"], "answers": pa.array([pack([x]) for x in cut], pa.binary())})
 
     return sent.groupBy("bucket").applyInArrow(answer, ANSWERS)
 
 
 def read_answers(table: pa.Table, kind: type = np.uint8) -> np.ndarray:
     """A part's answers in the order of its sorted keys."""
-    size, found = np.dtype(kind).itemsize, [np.zeros(0, kind)]
-    for answers in table.sort_by("bucket")["answers"]:
-        cut = np.frombuffer(answers.as_buffer(), np.uint8).reshape(size, -1)
-        found.append(np.ascontiguousarray(cut.T).view(kind)[:, 0])
-    return np.concatenate(found)
+    found = [unpack(x.as_py(), 1, kind)[0] for x in table.sort_by("bucket")["answers"]]
+    return np.concatenate([np.zeros(0, kind), *found])
 
 
 def occurs_again(keys: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ from footfall.llm.exchange import (
 )
 from footfall.session import table_path
 
-RESULT = "n_bytes long, n_removed long, n_spans long, kept "
+RESULT = "n_bytes long, n_removed long, n_spans long, n_in_word_passages long, kept "
 AGAIN, GOES_ON = 1, 2
 
 
@@ -107,16 +107,18 @@ def passage_names(texts: pa.Array, runs: Runs, chosen: np.ndarray, length: int,
     return tuple(map(np.concatenate, zip(*out)))
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = 400, as_text: bool = False, text: str = "text", words: int | None = None) -> DataFrame:
-    """Per row of ``docs``: ``row`` (its other columns), ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
+def drop_repeated_passages(docs: DataFrame, length: int = 400, as_text: bool = False, text: str = "text", words: int | None = None, cut_words: bool = True) -> DataFrame:
+    """Per row of ``docs``: ``row`` (its other columns), ``n_bytes``, ``n_removed``, ``n_spans``, ``n_in_word_passages`` and ``kept``.
 
     A byte goes when it lies in a ``length``-byte passage that also starts
     anywhere else in the corpus, in the same text included; passages are judged
     on the input and may overlap. With ``words``, so do passages of so many
     neighbouring words, however short, and the white space between them; words
-    are what ASCII white space separates. ``kept`` is binary, since a passage may end
+    are what ASCII white space separates. ``n_in_word_passages`` counts the bytes
+    in these; without ``cut_words`` they are counted but stay. ``kept`` is binary, since a passage may end
     inside a character; with ``as_text`` it is a string without such characters.
-    Null texts count as empty; shorter texts stay whole.
+    Null texts count as empty; shorter texts stay whole. Repeated rows are
+    texts of their own, so they lose what they share.
     """
     parts = part_count(text_bytes(docs, text))
     packed = packed_rows(docs, text)
@@ -162,14 +164,16 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, as_text: bool = F
         found = second[place] > 0
         out, numbered = [], enumerate(views(texts, length, words))
         for chunk in text_chunks(texts):
-            change = np.zeros(len(chunk.data) + 1, int)
-            for number, view in islice(numbered, 2 if words else 1):
+            changes = np.zeros((2, len(chunk.data) + 1), int)
+            for change, (number, view) in zip(changes, islice(numbered, 2 if words else 1)):
                 whole = again & (runs.view == number)
                 one = starts[found & (owners == number)]
                 for begin, end in ((runs.starts[whole], runs.ends[whole] - 1 + view.length), (one, one + view.length)):
                     np.add.at(change, view.starts[begin], 1)
                     np.add.at(change, view.ends[end - 1], -1)
-            gone = np.cumsum(change[:-1]) > 0
+            gone, in_words = np.cumsum(changes[:, :-1], axis=1) > 0
+            if cut_words:
+                gone |= in_words
             for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:]):
                 lost = gone[a:b]
                 spans = np.count_nonzero(lost[1:] & ~lost[:-1]) + int(b > a and lost[0])
@@ -179,9 +183,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, as_text: bool = F
                     rest = "".join([own[i:j].tobytes().decode(errors="ignore") for i, j in edges.reshape(-1, 2)])
                 else:
                     rest = own[~lost].tobytes()
-                out.append((int(b - a), int(np.count_nonzero(lost)), int(spans), rest))
-        n_bytes, n_removed, n_spans, kept = zip(*out)
-        return pa.table({"row": table["row"], "n_bytes": n_bytes, "n_removed": n_removed, "n_spans": n_spans, "kept": pa.array(kept, pa.string() if as_text else pa.binary())})
+                out.append((int(b - a), int(np.count_nonzero(lost)), int(spans), int(np.count_nonzero(in_words[a:b])), rest))
+        n_bytes, n_removed, n_spans, n_in_word_passages, kept = zip(*out)
+        return pa.table({"row": table["row"], "n_bytes": n_bytes, "n_removed": n_removed, "n_spans": n_spans, "n_in_word_passages": n_in_word_passages, "kept": pa.array(kept, pa.string() if as_text else pa.binary())})
 
     runs = answered(packed.groupBy("part").applyInArrow(send_runs, SENT), 2, judge_runs)
     passages = answered(packed.groupBy("part").cogroup(runs.groupBy("part")).applyInArrow(send_passages, SENT), 1, judge_passages)
@@ -190,8 +194,12 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, as_text: bool = F
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many bytes lie in passages of 400 bytes that occur again, and a digest of the rest."""
+    """Per document, how many bytes lie in passages of 400 bytes that occur again, and a digest of the rest.
+
+    ``n_in_word_passages`` counts the bytes in passages of over 50 words that occur
+    again, most of which are shorter than 400 bytes; it cuts nothing.
+    """
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    return drop_repeated_passages(docs).select(
-        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.col("kept"), 256).alias("kept_sha256")
+    return drop_repeated_passages(docs, words=51, cut_words=False).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.col("kept"), 256).alias("kept_sha256"), "n_in_word_passages"
     )

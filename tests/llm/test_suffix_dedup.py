@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from footfall.llm.arrays import CHUNK_BYTES
 from footfall.llm.suffix_dedup import drop_repeated_passages
 from tests.llm.plain import documents
 
@@ -64,3 +65,14 @@ def test_words_same_as_comparing_every_passage(spark, many_parts):
     gone = [{j for i in range(len(x) - 6) if seen[tuple(x[i : i + 7])] > 1 for j in range(i, i + 7)} for x in split]
     got = drop_repeated_passages(documents(spark, texts), 400, as_text=True, words=7).orderBy("row.doc_id").collect()
     assert [r.kept.split() for r in got] == [[w for i, w in enumerate(x) if i not in g] for x, g in zip(split, gone)]
+    counted = drop_repeated_passages(documents(spark, texts), 400, words=7, cut_words=False).orderBy("row.doc_id").collect()
+    assert [r.n_in_word_passages for r in counted] == [r.n_removed for r in got]
+    assert [bytes(r.kept).decode() for r in counted] == [t or "" for t in texts]
+
+
+def test_texts_longer_than_a_chunk(spark):
+    dice = random.Random(8)
+    passage = "".join(dice.choices("abcd ", k=3000))
+    texts = ["".join(dice.choices("abcdefgh", k=size)) + passage[:size] for size in (CHUNK_BYTES + 9, 600_000, 700_000, 5)]
+    out = drop_repeated_passages(documents(spark, texts), 30).orderBy("row.doc_id").select("n_bytes", "n_removed", "n_spans", "kept").collect()
+    assert [(a, b, c, bytes(d)) for a, b, c, d in out] == expected(texts, 30)

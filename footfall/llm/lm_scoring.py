@@ -33,16 +33,26 @@ ORDER = 3
 #: How many words the prediction from a shorter context counts for.
 SMOOTHING = 8.0
 TAG = np.uint64(1)
+COUNTS = np.dtype([("every", "u8"), ("trusted", "u8")])
 
 
-def sequences(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+def hash_mask(text_bytes: int) -> np.uint64:
+    """The leading bits of a hash that tell sequences apart.
+
+    There are fewer than two sequences a byte of text; with 20 bits more than it takes to
+    number them, one in a million shares its hash with another.
+    """
+    return np.uint64(-1 << max(1, 64 - 21 - text_bytes.bit_length()) & (1 << 64) - 1)
+
+
+def sequences(words: Words, mask: np.uint64) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length from 0 to ``ORDER``: the words that end a sequence so long in their text, and its hash.
 
     The sequence without words comes once for each word.
     """
     place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
     ends = [np.flatnonzero(place >= size) for size in range(ORDER)]
-    longer = [(last, range_hashes(words.hashes, last - size, last + 1)) for size, last in enumerate(ends)]
+    longer = [(last, range_hashes(words.hashes, last - size, last + 1) & mask) for size, last in enumerate(ends)]
     return [(ends[0], np.zeros(len(place), np.uint64)), *longer]
 
 
@@ -70,8 +80,10 @@ def both_counts(numbers: np.ndarray) -> np.ndarray:
 def counts_elsewhere(keys: np.ndarray) -> np.ndarray:
     """For each received key, its counts in all parts but the one that sent it."""
     _, place = np.unique(keys[0], return_inverse=True)
-    own = both_counts(keys[1])
-    return (np.bincount(place, own.real)[place] - own.real + 1j * (np.bincount(place, own.imag)[place] - own.imag)).astype(np.complex64)
+    own, found = both_counts(keys[1]), np.empty(len(place), COUNTS)
+    found["every"] = np.bincount(place, own.real)[place] - own.real
+    found["trusted"] = np.bincount(place, own.imag)[place] - own.imag
+    return found
 
 
 def tagged(found: list[tuple[np.ndarray, np.ndarray]], known: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
@@ -113,19 +125,20 @@ def part_words(table: pa.Table, side: pa.Table) -> Iterator[tuple[Chunk, Words,
         yield chunk, words, np.repeat(chosen[chunk.first : chunk.first + len(chunk.offsets) - 1], np.diff(words.bounds))
 
 
-def short_counts(table: pa.Table, side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def short_counts(table: pa.Table, side: pa.Table, mask: np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """Counts, within a part, of all sequences but the longest."""
-    return counted((own, good[last]) for _, words, good in part_words(table, side) for last, own in sequences(words)[:-1])
+    return counted((own, good[last]) for _, words, good in part_words(table, side) for last, own in sequences(words, mask)[:-1])
 
 
-def long_counts(table: pa.Table, side: pa.Table, known: np.ndarray, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def long_counts(table: pa.Table, side: pa.Table, mask: np.uint64, known: np.ndarray, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Counts, within a part, of the longest sequences by their tagged hashes."""
-    found = ((sequences(words), good) for _, words, good in part_words(table, side))
+    found = ((sequences(words, mask), good) for _, words, good in part_words(table, side))
     return counted((tagged(own, known, elsewhere), good[own[-1][0]]) for own, good in found)
 
 
 def round_answers(side: pa.Table, number: int) -> np.ndarray:
-    return read_answers(side.filter(pc.equal(side["round"], number)), np.complex64)
+    found = read_answers(side.filter(pc.equal(side["round"], number)), COUNTS)
+    return found["every"] + 1j * found["trusted"]
 
 
 def score_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -137,7 +150,8 @@ def score_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id",
     nothing to compare with and the difference is 0. Repeated rows are documents
     of their own.
     """
-    parts = part_count(text_bytes(docs, text))
+    size = text_bytes(docs, text)
+    parts, mask = part_count(size), hash_mask(size)
     packed = packed_rows(docs, text).withColumn("id", F.col(f"row.{doc_id}").cast("long"))
     # Only rows without an id are dealt by their text: the others must meet their labels.
     packed = packed.withColumn("part", F.pmod(F.coalesce(F.xxhash64(F.when(F.col("id").isNotNull(), F.col("id")), F.when(F.col("id").isNull(), F.col("text"))), F.lit(0)), F.lit(parts)).cast("int"))
@@ -148,23 +162,23 @@ def score_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id",
         return sent_table((table if len(table) else side)["part"][0].as_py(), parts, keys, counts)
 
     def send_short(table: pa.Table, side: pa.Table) -> pa.Table:
-        return sent(table, side, *short_counts(table, side))
+        return sent(table, side, *short_counts(table, side, mask))
 
     def send_long(table: pa.Table, side: pa.Table) -> pa.Table:
-        known, _ = short_counts(table, side)
-        keys, counts = long_counts(table, side, known, round_answers(side, 1))
+        known, _ = short_counts(table, side, mask)
+        keys, counts = long_counts(table, side, mask, known, round_answers(side, 1))
         asked = keys & TAG > 0
         return sent(table, side, keys[asked], counts[asked])
 
     def settle(table: pa.Table, side: pa.Table) -> pa.Table:
-        known, counts = short_counts(table, side)
+        known, counts = short_counts(table, side, mask)
         elsewhere = round_answers(side, 1)
-        long_keys, long_own = long_counts(table, side, known, elsewhere)
+        long_keys, long_own = long_counts(table, side, mask, known, elsewhere)
         short_totals, long_totals = both_counts(counts) + elsewhere, both_counts(long_own)
         long_totals[long_keys & TAG > 0] += round_answers(side, 2)
         sizes, n_words, sums = ([np.zeros(0, kind)] for kind in (int, int, float))
         for chunk, words, good in part_words(table, side):
-            own = sequences(words)
+            own = sequences(words, mask)
             hashes = [*(keys for _, keys in own[:-1]), tagged(own, known, elsewhere)]
             totals = [*(short_totals[np.searchsorted(known, keys)] for keys in hashes[:-1]), long_totals[np.searchsorted(long_keys, hashes[-1])]]
             owners = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
@@ -179,10 +193,13 @@ def score_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id",
     def asked(side: DataFrame, send) -> DataFrame:
         return packed.groupBy("part").cogroup(side.groupBy("part")).applyInArrow(send, SENT)
 
+    # Each piece is dealt on its own, so that the last step reads the first answers again instead of working them out.
     side = labels.select("part", "id", *[F.lit(None).cast(kind).alias(name) for name, kind in (("bucket", "int"), ("answers", "binary"), ("round", "int"))])
+    side = side.repartition("part")
     for number, send in enumerate((send_short, send_long), 1):
-        answers = answered(asked(side, send), 2, counts_elsewhere).withColumn("round", F.lit(number))
-        side = side.unionByName(answers, allowMissingColumns=True)
+        answers = answered(asked(side, send), 2, counts_elsewhere)
+        answers = answers.select("part", F.lit(None).cast("long").alias("id"), "bucket", "answers", F.lit(number).alias("round"))
+        side = side.union(answers.repartition("part"))
     return packed.groupBy("part").cogroup(side.groupBy("part")).applyInArrow(settle, with_rows(packed, "text string, n_bytes long, loss_difference double"))
 
 

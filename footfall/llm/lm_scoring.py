@@ -17,7 +17,8 @@ another part of the corpus: the others cannot occur there.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Chunk, Words, chunk_words, mixed, range_hashes, text_chunks
+from footfall.llm.arrays import Words, chunk_words, range_hashes, text_chunks
 from footfall.llm.exchange import SENT, answered, packed_rows, part_count, read_answers, sent_table, text_bytes, with_rows
 from footfall.session import table_path
 
@@ -86,29 +87,77 @@ def counts_elsewhere(keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def tagged(found: list[tuple[np.ndarray, np.ndarray]], known: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
-    """The longest sequences' hashes, whose last bit tells whether both shorter ones within occur in another part."""
-    (ends, pairs), (last, own) = found[-2:]
-    shared = np.zeros(len(found[0][0]), bool)
-    shared[ends] = elsewhere[np.searchsorted(known, pairs)].real > 0
-    return own & ~TAG | (shared[last] & shared[last - 1]).astype(np.uint64)
+class Texts(NamedTuple):
+    """A chunk's texts: their words' bounds, which words are trusted, and the sequences of each length."""
 
+    sizes: np.ndarray
+    bounds: np.ndarray
+    good: np.ndarray
+    found: list[tuple[np.ndarray, np.ndarray]]
 
-def loss_differences(found: list[tuple[np.ndarray, np.ndarray]], owners: np.ndarray, hashes: list[np.ndarray], good: np.ndarray) -> np.ndarray:
+
+def part_texts(table: pa.Table, side: pa.Table, mask: np.uint64) -> list[Texts]:
+    """All chunks of a part, whose size bounds what they take."""
+    chosen = pc.is_in(table["id"], value_set=side["id"].combine_chunks().drop_null()).to_numpy()
+    texts = []
+    for chunk in text_chunks(table["text"].combine_chunks()):
+        words = chunk_words(chunk)
+        good = np.repeat(chosen[chunk.first : chunk.first + len(chunk.offsets) - 1], np.diff(words.bounds))
+        texts.append(Texts(np.diff(chunk.offsets), words.bounds, good, sequences(words, mask)))
+    return texts
+
+
+def short_counts(texts: list[Texts]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts, within a part, of all sequences but the longest."""
+    return counted((own, x.good[last]) for x in texts for last, own in x.found[:-1])
+
+
+def long_counts(texts: list[Texts], known: np.ndarray, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts, within a part, of the longest sequences.
+
+    The last bit of their hashes is set, here and in ``texts``, where both shorter ones within occur in another part.
+    """
+    again = elsewhere.real > 0
+    for x in texts:
+        (ends, pairs), (last, own) = x.found[-2:]
+        order = np.argsort(pairs)
+        shared = np.zeros(len(x.good), bool)
+        shared[ends[order]] = again[np.searchsorted(known, pairs[order])]
+        x.found[-1] = last, own & ~TAG | (shared[last] & shared[last - 1]).astype(np.uint64)
+    return counted((x.found[-1][1], x.good[x.found[-1][0]]) for x in texts)
+
+
+def total_and_others(keys: np.ndarray, owners: np.ndarray, good: np.ndarray, known: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each sequence, its counts in the corpus, and the same without its own text."""
+    # Owners ascend, so a stable sort puts the equal sequences of one text side by side.
+    order = np.argsort(keys, kind="stable")
+    own, text = keys[order], owners[order]
+    first = np.flatnonzero(np.r_[True, (own[1:] != own[:-1]) | (text[1:] != text[:-1])][: len(own)])
+    n = np.diff(np.r_[first, len(own)])
+    found = totals[np.searchsorted(known, own[first])]
+    both = np.empty((2, len(keys)), complex)
+    both[:, order] = np.repeat([found, found - n * (1 + 1j * good[order[first]])], n, axis=1)
+    return both[0], both[1]
+
+
+def loss_differences(x: Texts, short: tuple[np.ndarray, np.ndarray], long: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """For each word, the loss of the trusted model less that of the other, both without the word's own text.
 
-    ``found`` has, for each length, the last words of the sequences and their counts in the corpus.
+    ``short`` and ``long`` hold the sorted hashes of sequences and their counts in the corpus.
     """
-    share, others = found[1][1].real / found[0][1].real, []
-    for (last, counts), own in zip(found, hashes):
-        _, place, n = np.unique(own + mixed(owners[last].astype(np.uint64)), return_inverse=True, return_counts=True)
-        others.append(counts - n[place] * (1 + 1j * good[last]))
-    size = others[0].imag
-    scale, logs = size / np.maximum(others[0].real, 1), []
-    for part, weight in ((np.real, scale), (np.imag, np.ones(len(scale)))):
-        before = part(others[1]) * weight
+    if not len(x.good):
+        return np.zeros(0)
+    n_words = np.diff(x.bounds)
+    owners = np.repeat(np.arange(len(n_words)), n_words)
+    every = short[1][0]
+    others = every - n_words[owners] * (1 + 1j * x.good)
+    found = [total_and_others(own, owners[last], x.good[last], *(long if own is x.found[-1][1] else short)) for last, own in x.found[1:]]
+    share, size = found[0][0].real / every.real, others.imag
+    logs = []
+    for part, weight in ((np.real, size / np.maximum(others.real, 1)), (np.imag, np.ones(len(size)))):
+        before = part(found[0][1]) * weight
         chance = (before + SMOOTHING * share) / (size + SMOOTHING)
-        for (last, _), counts in zip(found[2:], others[2:]):
+        for (last, _), (_, counts) in zip(x.found[2:], found[1:]):
             here = part(counts) * weight[last]
             chance[last] = (here + SMOOTHING * chance[last]) / (before[last - 1] + SMOOTHING)
             before = np.zeros(len(chance))
@@ -117,25 +166,6 @@ def loss_differences(found: list[tuple[np.ndarray, np.ndarray]], owners: np.ndar
     return logs[0] - logs[1]
 
 
-def part_words(table: pa.Table, side: pa.Table) -> Iterator[tuple[Chunk, Words, np.ndarray]]:
-    """Each chunk of a part with its words, and which of them are trusted."""
-    chosen = pc.is_in(table["id"], value_set=side["id"].combine_chunks().drop_null()).to_numpy()
-    for chunk in text_chunks(table["text"].combine_chunks()):
-        words = chunk_words(chunk)
-        yield chunk, words, np.repeat(chosen[chunk.first : chunk.first + len(chunk.offsets) - 1], np.diff(words.bounds))
-
-
-def short_counts(table: pa.Table, side: pa.Table, mask: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """Counts, within a part, of all sequences but the longest."""
-    return counted((own, good[last]) for _, words, good in part_words(table, side) for last, own in sequences(words, mask)[:-1])
-
-
-def long_counts(table: pa.Table, side: pa.Table, mask: np.uint64, known: np.ndarray, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts, within a part, of the longest sequences by their tagged hashes."""
-    found = ((sequences(words, mask), good) for _, words, good in part_words(table, side))
-    return counted((tagged(own, known, elsewhere), good[own[-1][0]]) for own, good in found)
-
-
 def round_answers(side: pa.Table, number: int) -> np.ndarray:
     found = read_answers(side.filter(pc.equal(side["round"], number)), COUNTS)
     return found["every"] + 1j * found["trusted"]
@@ -162,30 +192,27 @@ def score_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id",
         return sent_table((table if len(table) else side)["part"][0].as_py(), parts, keys, counts)
 
     def send_short(table: pa.Table, side: pa.Table) -> pa.Table:
-        return sent(table, side, *short_counts(table, side, mask))
+        return sent(table, side, *short_counts(part_texts(table, side, mask)))
 
     def send_long(table: pa.Table, side: pa.Table) -> pa.Table:
-        known, _ = short_counts(table, side, mask)
-        keys, counts = long_counts(table, side, mask, known, round_answers(side, 1))
+        texts = part_texts(table, side, mask)
+        keys, counts = long_counts(texts, short_counts(texts)[0], round_answers(side, 1))
         asked = keys & TAG > 0
         return sent(table, side, keys[asked], counts[asked])
 
     def settle(table: pa.Table, side: pa.Table) -> pa.Table:
-        known, counts = short_counts(table, side, mask)
-        elsewhere = round_answers(side, 1)
-        long_keys, long_own = long_counts(table, side, mask, known, elsewhere)
-        short_totals, long_totals = both_counts(counts) + elsewhere, both_counts(long_own)
+        texts, elsewhere = part_texts(table, side, mask), round_answers(side, 1)
+        known, counts = short_counts(texts)
+        long_keys, long_own = long_counts(texts, known, elsewhere)
+        long_totals = both_counts(long_own)
         long_totals[long_keys & TAG > 0] += round_answers(side, 2)
+        short, long = (known, both_counts(counts) + elsewhere), (long_keys, long_totals)
         sizes, n_words, sums = ([np.zeros(0, kind)] for kind in (int, int, float))
-        for chunk, words, good in part_words(table, side):
-            own = sequences(words, mask)
-            hashes = [*(keys for _, keys in own[:-1]), tagged(own, known, elsewhere)]
-            totals = [*(short_totals[np.searchsorted(known, keys)] for keys in hashes[:-1]), long_totals[np.searchsorted(long_keys, hashes[-1])]]
-            owners = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-            total = np.r_[0, np.cumsum(loss_differences([(last, n) for (last, _), n in zip(own, totals)], owners, hashes, good))]
-            sizes.append(np.diff(chunk.offsets))
-            n_words.append(np.diff(words.bounds))
-            sums.append(total[words.bounds[1:]] - total[words.bounds[:-1]])
+        for x in texts:
+            total = np.r_[0, np.cumsum(loss_differences(x, short, long))]
+            sizes.append(x.sizes)
+            n_words.append(np.diff(x.bounds))
+            sums.append(total[x.bounds[1:]] - total[x.bounds[:-1]])
         sizes, n_words, sums = map(np.concatenate, (sizes, n_words, sums))
         mean = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
         return pa.table({"row": table["row"], "text": table["text"], "n_bytes": sizes, "loss_difference": mean})

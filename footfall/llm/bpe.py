@@ -29,6 +29,22 @@ KNOWN_WORDS = 300_000
 OUTPUT_BYTES = 2 << 20
 NO_RANK = 1 << 60
 
+#: Where Unicode 16 added letters and numbers, the last that the tokenizers library tells from symbols.
+UNICODE_16 = (
+    r"[\u1C89\u1C8A\uA7CB-\uA7CD\uA7DA-\uA7DC\U000105C0-\U000105F3\U00010D40-\U00010D85\U00010EC2-\U00010EC4"
+    r"\U00011380-\U000113D3\U000116D0-\U000116E3\U00011BC0-\U00011BF9\U00013460-\U000143FA\U00016100-\U00016139"
+    r"\U00016D40-\U00016D79\U00018CFF\U0001CCF0-\U0001CCF9\U0001E5D0-\U0001E5FA]"
+)
+#: Capitals of Unicode 16 and 17 and their lower-case forms.
+NEWER_LOWER = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x019B,
+    **{c: c + 32 for c in range(0x10D50, 0x10D66)}, **{c: c + 27 for c in range(0x16EA0, 0x16EB9)},
+}
+
+
+def one_of(characters: list[str] | str) -> regex.Pattern:
+    return regex.compile(f"[{''.join(characters)}]" if characters else "(?!)")
+
 
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte: itself where printable, else the next from 256 on."""
@@ -105,6 +121,18 @@ class Codec:
         self.added_pattern = regex.compile(f"({'|'.join(map(regex.escape, self.added))})") if self.added else None
         splits = [x["pattern"]["Regex"] for x in settings["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split"]
         self.pattern = regex.compile(splits[0])
+        # Later letters and numbers than Python's tables hold; `regex` knows more of them than the library.
+        newer = regex.findall(r"[\p{L}\p{N}]", "".join([chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn"]))
+        self.newer, self.symbols = one_of(newer), one_of(regex.sub(UNICODE_16, "", "".join(newer)))
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text, in NFC and lower case."""
+        # Sigma has one lower-case form here, wherever it stands in a word.
+        plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        if plain.isascii() or not self.newer.search(plain):
+            return self.pattern.findall(plain)
+        plain = plain.translate(NEWER_LOWER)
+        return [plain[m.start() : m.end()] for m in self.pattern.finditer(self.symbols.sub("\ufffd", plain))]
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """The ids and the decoded text: the tokens, joined by spaces."""
@@ -114,9 +142,7 @@ class Codec:
             if piece in self.added:
                 found.append(self.added[piece])
             elif piece:
-                # Sigma has one lower-case form here, wherever it stands in a word.
-                plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-                found.extend(map(self.words.__getitem__, self.pattern.findall(plain)))
+                found.extend(map(self.words.__getitem__, self.split(piece)))
         return b"".join([x[0] for x in found]), " ".join([x[1] for x in found])
 
 

@@ -1,10 +1,13 @@
+import json
 import os
 import random
+import unicodedata
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
-from footfall.llm.bpe import encode_and_decode
+from footfall.llm.bpe import Codec, encode_and_decode
 from tests.llm.plain import documents
 
 PARTS = ["The ", "running", "'s", "'LL ", "don't", "\n\t ", "\x85", " ", "é", "é", "ΑΣ ", "ΣΑΣ", "İ", "ß", "日本語", "१२३", "42", "!!!", "<|endoftext|>",
@@ -24,6 +27,19 @@ def test_same_ids_and_text_as_the_library(spark):
         assert decoded == library.decode(want, skip_special_tokens=False), text
 
 
+def test_letters_and_numbers_of_any_age_split_as_in_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    with open(path, encoding="utf-8") as file:
+        own = Codec(json.load(file))
+    points = [c for c in map(chr, range(0x110000)) if regex.match(r"[\p{L}\p{N}]", c)]
+    rare = [c for c in points if unicodedata.category(c) == "Cn"]
+    for c in rare + points[::50]:
+        text = f"a{c}{c}1"
+        assert np.frombuffer(own.encode(text)[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, hex(ord(c))
+
+
 def test_no_documents_and_clashing_columns(spark):
     assert encode_and_decode(documents(spark, [])).count() == 0
     docs = documents(spark, ["a b"]).selectExpr("*", "1 as ids", "2 as decoded", "3 as row")

@@ -2,7 +2,9 @@
 
 A directory maps the first bits of a document's hash to its shard. Shards start
 with as many bits as the average needs; only those over the byte limit split on
-another bit, until each fits. Column expressions only.
+another bit, until each fits. Shards split from one entry stay listed under it, so
+that the directory grows with the number of shards, not with the deepest of them.
+Column expressions only.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 
 from footfall.session import ensure_checkpoint_dir, table_path
 
-#: A directory up to this many entries (16 bytes each) is broadcast; a larger one is joined by shuffling.
-BROADCAST_ENTRIES = 1 << 20
+#: A directory of up to this many shards (about 40 bytes each) is broadcast; a larger one is joined by shuffling.
+BROADCAST_SHARDS = 1 << 19
 
 
 def assign_shards(docs: DataFrame, most_bytes: int = 64 << 20, text: str = "text") -> DataFrame:
@@ -40,7 +42,7 @@ def assign_shards(docs: DataFrame, most_bytes: int = 64 << 20, text: str = "text
         spread = rows.withColumn("place", F.monotonically_increasing_id()).join(heavy, "hash", "left").select(
             "row", "n_bytes", F.when(F.col("heavy"), F.xxhash64("hash", "place")).otherwise(F.col("hash")).alias("hash")
         )
-    depth = max(0, math.ceil(math.log2(max(1, total / most_bytes))))
+    depth = first_bits = max(0, math.ceil(math.log2(max(1, total / most_bytes))))
     prefix = lambda bits: F.shiftrightunsigned("hash", 64 - bits) if bits else F.lit(0).cast("long")
     shards, waiting = [], spread.select("hash", "n_bytes")
     while True:
@@ -53,17 +55,16 @@ def assign_shards(docs: DataFrame, most_bytes: int = 64 << 20, text: str = "text
             break
         waiting = waiting.withColumn("prefix", prefix(depth)).join(split, "prefix", "left_semi").select("hash", "n_bytes")
         depth += 1
-    # Every shard fills all directory entries that begin with its bits.
-    directory = None
-    for one in shards:
-        directory = one if directory is None else directory.unionByName(one)
-    directory = directory.select(
-        F.explode(F.sequence(F.expr(f"shiftleft(prefix, {depth} - depth)"), F.expr(f"shiftleft(prefix + 1, {depth} - depth) - 1"))).alias("entry"),
-        F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(prefix), depth, '0')")).alias("shard"), "depth",
+    listed = shards[0]
+    for one in shards[1:]:
+        listed = listed.unionByName(one)
+    directory = listed.groupBy(F.expr(f"shiftrightunsigned(prefix, depth - {first_bits})").alias("entry")).agg(F.collect_list(F.struct("prefix", "depth")).alias("shards"))
+    small = listed.count() <= BROADCAST_SHARDS
+    found = spread.withColumn("entry", prefix(first_bits)).join(F.broadcast(directory) if small else directory, "entry")
+    own = F.expr("filter(shards, s -> s.depth = 0 or s.prefix = shiftrightunsigned(hash, 64 - s.depth))[0]")
+    return found.withColumn("own", own).select(
+        "row", "n_bytes", F.expr("if(own.depth = 0, '', lpad(bin(own.prefix), own.depth, '0'))").alias("shard"), "own.depth"
     )
-    small = 1 << depth <= BROADCAST_ENTRIES
-    found = spread.withColumn("entry", prefix(depth)).join(F.broadcast(directory) if small else directory, "entry")
-    return found.select("row", "n_bytes", "shard", "depth")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

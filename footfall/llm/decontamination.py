@@ -9,15 +9,15 @@ cursors advance at once, each over its own stretch of text.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Chunk, Words, chunk_words, covered, mixed, range_hashes, text_chunks, window_hashes
+from footfall.llm.arrays import Chunk, Words, chunk_words, covered, mixed, range_hashes, text_chunks, window_owners
 from footfall.llm.exchange import packed_rows, with_rows
 from footfall.session import table_path
 
@@ -40,24 +40,59 @@ def spelled(chunk: Chunk, words: Words, first: int, last: int) -> bytes:
     return b" ".join([chunk.data[a:b].tobytes() for a, b in zip(words.starts[first:last], words.ends[first:last])])
 
 
+class Items(NamedTuple):
+    """The words of all items, each with a space behind it in ``text``.
+
+    Word i begins at ``places[i]``; item i owns words ``bounds[i]`` to ``bounds[i + 1]``.
+    """
+
+    ids: list[str]
+    text: bytes
+    places: np.ndarray
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+
+def read_items(items: pa.Table) -> Items:
+    texts, hashes, lengths, counts = [], [np.zeros(0, np.uint64)], [[0]], [[0]]
+    for chunk, words in lower_words(items["text"].combine_chunks()):
+        texts += [spelled(chunk, words, 0, len(words.starts)), b" "] if len(words.starts) else []
+        hashes.append(words.hashes)
+        lengths.append(words.ends - words.starts + 1)
+        counts.append(np.diff(words.bounds))
+    places, bounds = (np.cumsum(np.concatenate(x), dtype=np.int64) for x in (lengths, counts))
+    return Items(items["id"].to_pylist(), b"".join(texts), places, np.concatenate(hashes), bounds)
+
+
 class Patterns:
-    """Test strings of one length in words, with their shift table and hash buckets."""
+    """Test strings of one length in words, with their shift table and hash buckets.
+
+    The strings are runs of words of those items that ``own`` marks. A string is
+    kept as its hash, its first word and its item; its text stays with the items.
+    """
 
-    def __init__(self, size: int, hashes: np.ndarray, owners: dict[bytes, set[str]]):
-        self.size, self.owners, self.block = size, owners, min(2, size)
-        blocks = np.stack([self.blocks(row) for row in hashes])
-        jumps = np.broadcast_to(np.arange(blocks.shape[1])[::-1], blocks.shape)
-        order = np.lexsort((jumps.ravel(), blocks.ravel()))
-        self.known, first = np.unique(blocks.ravel()[order], return_index=True)
-        self.jumps = jumps.ravel()[order][first]
-        self.whole = np.unique(np.concatenate([window_hashes(row, size) for row in hashes]))
+    def __init__(self, items: Items, size: int, own: np.ndarray):
+        self.items, self.size, self.block = items, size, min(2, size)
+        firsts, owners = window_owners(items.bounds, size)
+        firsts, owners = firsts[own[owners]], owners[own[owners]]
+        runs = range_hashes(items.hashes, firsts, firsts + size)
+        order = np.argsort(runs)
+        self.runs, self.firsts, self.owners = runs[order], firsts[order].astype(np.int32), owners[order].astype(np.int32)
+        # A block jumps to the end of the nearest string around it: its own end, but for the item's first words.
+        starts, owners = window_owners(items.bounds, self.block)
+        starts, owners = starts[own[owners]], owners[own[owners]]
+        jumps = np.maximum(size - self.block - (starts - items.bounds[owners]), 0)
+        blocks = self.blocks(items.hashes)[starts]
+        order = np.lexsort((jumps, blocks))
+        self.known, first = np.unique(blocks[order], return_index=True)
+        self.jumps = jumps[order][first].astype(np.int32)
 
     def blocks(self, hashes: np.ndarray) -> np.ndarray:
         """A hash of the last words of every position's block."""
         return hashes if self.block == 1 else mixed(hashes[:-1] * np.uint64(3) + hashes[1:])
 
-    def search(self, words: Words) -> np.ndarray:
-        """Starts of runs, each in one text, whose hash is that of a test string."""
+    def candidates(self, words: Words) -> np.ndarray:
+        """Starts of runs, each in one text, that end with the last words of a test string."""
         firsts, lasts = words.bounds[:-1] + self.size - 1, words.bounds[1:]
         counts = np.maximum(-(-(lasts - firsts) // STRETCH), 0)
         text = np.repeat(np.arange(len(counts)), counts)
@@ -71,22 +106,30 @@ class Patterns:
             ends.append(at[jump == 0])
             at = at + np.maximum(jump, 1)
             at, stop = at[at < stop], stop[at < stop]
-        starts = np.concatenate(ends or [np.zeros(0, int)]) - self.size + 1
-        return starts[np.isin(range_hashes(words.hashes, starts, starts + self.size), self.whole)]
+        return np.concatenate(ends or [np.zeros(0, int)]) - self.size + 1
+
+    def search(self, chunk: Chunk, words: Words) -> Iterator[tuple[int, set[str]]]:
+        """Each start of a test string, with the ids of its items."""
+        starts, met = self.candidates(words), {}
+        hashes = range_hashes(words.hashes, starts, starts + self.size)
+        first, last = np.searchsorted(self.runs, hashes), np.searchsorted(self.runs, hashes, "right")
+        for i in np.flatnonzero(first < last).tolist():
+            own = spelled(chunk, words, starts[i], starts[i] + self.size)
+            if own not in met:
+                met[own] = {self.items.ids[self.owners[j]] for j in range(first[i], last[i]) if self.spelled(j) == own}
+            if met[own]:
+                yield int(starts[i]), met[own]
+
+    def spelled(self, string: int) -> bytes:
+        first = self.firsts[string]
+        return self.items.text[self.items.places[first] : self.items.places[first + self.size] - 1]
 
 
 def patterns_of(items: pa.Table, window: int) -> list[Patterns]:
-    """Every run of ``window`` words of the items (id, text), by length."""
-    hashes, owners = defaultdict(dict), defaultdict(lambda: defaultdict(set))
-    ids = items["id"].to_pylist()
-    for chunk, words in lower_words(items["text"].combine_chunks()):
-        for i, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
-            size = min(window, b - a)
-            for s in range(a, b - size + 1) if size else ():
-                own = spelled(chunk, words, s, s + size)
-                hashes[size][own] = words.hashes[s : s + size]
-                owners[size][own].add(ids[chunk.first + i])
-    return [Patterns(size, np.stack(list(x.values())), dict(owners[size])) for size, x in sorted(hashes.items())]
+    """Every run of ``window`` words of the items (id, text), by length; a shorter item is one run."""
+    read = read_items(items)
+    sizes = np.minimum(np.diff(read.bounds), window)
+    return [Patterns(read, size, sizes == size) for size in np.unique(sizes[sizes > 0]).tolist()]
 
 
 def search_with(patterns: Callable[[], list[Patterns]]) -> Callable:
@@ -100,12 +143,11 @@ def search_with(patterns: Callable[[], list[Patterns]]) -> Callable:
             for chunk, words in lower_words(batch["text"]):
                 gone, found = np.zeros(len(words.starts), bool), [set() for _ in chunk.offsets[1:]]
                 for kind in kinds:
-                    starts = kind.search(words)
-                    own = [kind.owners.get(spelled(chunk, words, s, s + kind.size)) for s in starts.tolist()]
-                    starts = starts[[x is not None for x in own]] if len(starts) else starts
-                    gone |= covered(starts, kind.size, len(gone))
-                    for text, ids in zip(np.searchsorted(words.bounds, starts, "right") - 1, filter(None, own)):
-                        found[text] |= ids
+                    starts = []
+                    for start, ids in kind.search(chunk, words):
+                        starts.append(start)
+                        found[np.searchsorted(words.bounds, start, "right") - 1] |= ids
+                    gone |= covered(np.array(starts, int), kind.size, len(gone))
                 for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
                     before = known_hits[chunk.first + i].as_py()
                     hits.append((gone[a:b] | np.frombuffer(before, bool) if before else gone[a:b]).tobytes())

@@ -1,7 +1,10 @@
+import pickle
 import random
 import re
 
-from footfall.llm import decontamination
+import pyarrow as pa
+
+from footfall.llm import arrays, decontamination
 from footfall.llm.decontamination import find_benchmark_passages
 from tests.llm.plain import documents
 
@@ -36,12 +39,21 @@ def test_same_as_trying_every_window(spark, monkeypatch):
     texts = [None, "", "...", "the " * 700] + [" ".join(word() for _ in range(dice.randint(0, 60))) for _ in range(50)]
     texts += [" ".join(["x"] * dice.randint(0, 300)) + "; " + (items[dice.randrange(20)][1] or "") + " y" for _ in range(60)]
     passages = spark.createDataFrame(items, ITEMS)
-    for size in (decontamination.BLOCK_BYTES, 300):
+    for size, chunk in ((decontamination.BLOCK_BYTES, arrays.CHUNK_BYTES), (300, arrays.CHUNK_BYTES), (decontamination.BLOCK_BYTES, 100)):
         monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
+        monkeypatch.setattr(arrays.text_chunks, "__defaults__", (chunk,))
         got = find_benchmark_passages(documents(spark, texts), passages, 5).orderBy("row.doc_id").select("n_words", "n_hit", "items", "contaminated").collect()
         assert [tuple(r) for r in got] == expected(texts, items, 5)
 
 
+def test_table_of_test_strings_stays_small():
+    dice = random.Random(5)
+    texts = [" ".join(str(dice.randrange(10**5)) for _ in range(100)) for _ in range(1000)]
+    items = pa.table({"id": [str(i) for i in range(1000)], "text": texts})
+    found = decontamination.patterns_of(items, 13)
+    assert len(found) == 1 and len(pickle.dumps(found)) < 10 * sum(map(len, texts))
+
+
 def test_empty_tables_and_clashing_columns(spark):
     items = spark.createDataFrame([(None, "one two")], ITEMS)
     assert find_benchmark_passages(documents(spark, []), items).count() == 0

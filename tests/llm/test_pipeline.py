@@ -29,6 +29,17 @@ def test_cuts_short_passages_of_over_50_words(spark):
     assert [r.text.split() for r in done] == [["one", "two"], ["three", "four"], texts[2].split(), texts[3].split()]
 
 
+def test_more_columns_pass_through(spark, tmp_path):
+    names = ["ids", "decoded", "row", "kept", "hits", "items", "component_id", "n_words"]
+    docs = documents(spark, [prose("a"), prose("b"), None]).selectExpr("*", *[f"{i} as {name}" for i, name in enumerate(names)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    done = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(done.columns) == sorted({*docs.columns} - {"text"})
+    assert {(r.row, r.kept, r.hits, r["items"], r.component_id, r.n_words, len(r.ids) > 4) for r in done.collect()} == {(2, 3, 4, 5, 6, 7, True)}
+    assert done.count() == 2
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

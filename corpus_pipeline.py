@@ -51,8 +51,12 @@ def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, four little-endian bytes each, and the text that they decode to."""
-    return encode_and_decode(docs).select("row.*", "ids", "decoded")
+    """Token ids of each document, four little-endian bytes each, and the text that they decode to.
+
+    They take the place of any columns ``ids`` and ``decoded`` that the documents came with.
+    """
+    others = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in ("text", "ids", "decoded")]
+    return encode_and_decode(docs).select(*others, "ids", "decoded")
 
 
 STAGES = [

@@ -42,10 +42,6 @@ NEWER_LOWER = {
 }
 
 
-def one_of(characters: list[str] | str) -> regex.Pattern:
-    return regex.compile(f"[{''.join(characters)}]" if characters else "(?!)")
-
-
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte: itself where printable, else the next from 256 on."""
     plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -123,16 +119,17 @@ class Codec:
         self.pattern = regex.compile(splits[0])
         # Later letters and numbers than Python's tables hold; `regex` knows more of them than the library.
         newer = regex.findall(r"[\p{L}\p{N}]", "".join([chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn"]))
-        self.newer, self.symbols = one_of(newer), one_of(regex.sub(UNICODE_16, "", "".join(newer)))
+        self.newer = frozenset(newer)
+        self.symbols = dict.fromkeys(map(ord, regex.sub(UNICODE_16, "", "".join(newer))), "\ufffd")
 
     def split(self, text: str) -> list[str]:
         """The words of a text, in NFC and lower case."""
         # Sigma has one lower-case form here, wherever it stands in a word.
         plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        if plain.isascii() or not self.newer.search(plain):
+        if plain.isascii() or self.newer.isdisjoint(plain):
             return self.pattern.findall(plain)
         plain = plain.translate(NEWER_LOWER)
-        return [plain[m.start() : m.end()] for m in self.pattern.finditer(self.symbols.sub("\ufffd", plain))]
+        return [plain[m.start() : m.end()] for m in self.pattern.finditer(plain.translate(self.symbols))]
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """The ids and the decoded text: the tokens, joined by spaces."""

@@ -1,6 +1,7 @@
 import json
 import os
 import random
+import time
 import unicodedata
 
 import numpy as np
@@ -40,6 +41,22 @@ def test_letters_and_numbers_of_any_age_split_as_in_the_library():
         assert np.frombuffer(own.encode(text)[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, hex(ord(c))
 
 
+def test_looking_for_rare_letters_costs_less_than_splitting():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        own = Codec(json.load(file))
+    text = "straße über die brücke, 日本語 " * 5000
+
+    def seconds(split):
+        taken = []
+        for _ in range(5):
+            start = time.process_time()
+            split(text)
+            taken.append(time.process_time() - start)
+        return min(taken)
+
+    assert seconds(own.split) < 3 * seconds(own.pattern.findall)
+
+
 def test_no_documents_and_clashing_columns(spark):
     assert encode_and_decode(documents(spark, [])).count() == 0
     docs = documents(spark, ["a b"]).selectExpr("*", "1 as ids", "2 as decoded", "3 as row")

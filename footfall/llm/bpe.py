@@ -56,17 +56,16 @@ class WordEncoder(dict):
         model = settings["model"]
         self.vocabulary = model["vocab"]
         self.tokens = {i: t for t, i in self.vocabulary.items()}
-        self.word_end = model["end_of_word_suffix"] or ""
-        self.characters = byte_characters()
-        self.ranks = {}
-        for rank, (a, b) in enumerate(model["merges"]):
-            merged = self.vocabulary[a + b]
-            self.ranks[self.vocabulary[a], self.vocabulary[b]] = (rank, merged)
+        characters, word_end = byte_characters(), model["end_of_word_suffix"] or ""
+        self.inner = [self.vocabulary.get(c) for c in characters]
+        self.last = [self.vocabulary.get(c + word_end) for c in characters]
+        self.ranks = {(self.vocabulary[a], self.vocabulary[b]): rank for rank, (a, b) in enumerate(model["merges"])}
+        self.merged = [self.vocabulary[a + b] for a, b in model["merges"]]
 
     def __missing__(self, word: str) -> tuple[bytes, str]:
-        parts = [self.characters[b] for b in word.encode()]
-        parts[-1] += self.word_end
-        ids = [self.vocabulary[p] for p in parts]
+        plain = word.encode()
+        ids = [self.inner[b] for b in plain]
+        ids[-1] = self.last[plain[-1]]
         ids = self.merge_short(ids) if len(ids) <= SHORT_WORD else self.merge_long(ids)
         found = struct.pack(f"<{len(ids)}I", *ids), " ".join([self.tokens[i] for i in ids])
         if len(word) <= SHORT_WORD:
@@ -75,38 +74,36 @@ class WordEncoder(dict):
             self[word] = found
         return found
 
-    def rank(self, a: int, b: int) -> int:
-        return self.ranks.get((a, b), (NO_RANK,))[0]
-
     def merge_short(self, ids: list[int]) -> list[int]:
         """Scan for the least rank, the first of equals; delete that boundary; refresh its neighbours."""
-        ranks = [self.rank(a, b) for a, b in zip(ids, ids[1:])]
+        rank = self.ranks.get
+        ranks = [rank(pair, NO_RANK) for pair in zip(ids, ids[1:])]
         while ranks and (least := min(ranks)) < NO_RANK:
             i = ranks.index(least)
-            ids[i] = self.ranks[ids[i], ids[i + 1]][1]
+            ids[i] = self.merged[least]
             del ids[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = self.rank(ids[i - 1], ids[i])
+                ranks[i - 1] = rank((ids[i - 1], ids[i]), NO_RANK)
             if i < len(ranks):
-                ranks[i] = self.rank(ids[i], ids[i + 1])
+                ranks[i] = rank((ids[i], ids[i + 1]), NO_RANK)
         return ids
 
     def merge_long(self, ids: list[int]) -> list[int]:
         """The same order of merges, kept in a heap, so that time does not grow with the square of the length."""
         after, before = [*range(1, len(ids) + 1)], [*range(-1, len(ids) - 1)]
-        waiting = [(self.rank(a, b), i, a, b) for i, (a, b) in enumerate(zip(ids, ids[1:])) if (a, b) in self.ranks]
+        waiting = [(self.ranks[a, b], i, a, b) for i, (a, b) in enumerate(zip(ids, ids[1:])) if (a, b) in self.ranks]
         heapq.heapify(waiting)
         while waiting:
-            _, i, a, b = heapq.heappop(waiting)
+            rank, i, a, b = heapq.heappop(waiting)
             j = after[i]
             if ids[i] != a or j == len(ids) or ids[j] != b:
                 continue
-            ids[i], ids[j], after[i] = self.ranks[a, b][1], -1, after[j]
+            ids[i], ids[j], after[i] = self.merged[rank], -1, after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
             for x, y in ((before[i], i), (i, after[i])):
                 if x >= 0 and y < len(ids) and (ids[x], ids[y]) in self.ranks:
-                    heapq.heappush(waiting, (self.rank(ids[x], ids[y]), x, ids[x], ids[y]))
+                    heapq.heappush(waiting, (self.ranks[ids[x], ids[y]], x, ids[x], ids[y]))
         return [i for i in ids if i >= 0]
 
 

@@ -130,13 +130,14 @@ def first_in_windows(rows: DataFrame, queries: DataFrame, wanted: int, same_labe
     scores come first, then smaller ids. An anchor never finds its own id.
     """
     parts, slices = -(-max(1, rows.count()) // PART_ROWS), -(-max(1, queries.count()) // SLICE_QUERIES)
+    # Equal numbers of different types are dealt to different tasks, so part and slice are int on both sides.
     dealt = rows.select(
         "vec_id", F.col("label").cast("long"), "vector",
-        F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part"), F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"),
+        F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"),
     )
     asked = queries.select(
         "anchor_id", "positive_id", F.col("label").cast("long"), "vector", "least", "most",
-        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.pmod(F.xxhash64("anchor_id", "positive_id"), F.lit(slices)).alias("slice"),
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.pmod(F.xxhash64("anchor_id", "positive_id"), F.lit(slices)).cast("int").alias("slice"),
     )
 
     def search(rows: pa.Table, queries: pa.Table) -> pa.Table:

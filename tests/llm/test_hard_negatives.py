@@ -44,6 +44,21 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, part_rows, slice_queries
     assert sorted(map(tuple, got.collect())) == by_hand(rows)
 
 
+def test_parts_and_slices_meet_in_any_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(module, "PART_ROWS", 50)
+    monkeypatch.setattr(module, "SLICE_QUERIES", 2)
+    dice = random.Random(6)
+    rows = [(i, [dice.randint(0, 60) / 64 for _ in range(8)], dice.randrange(3)) for i in range(600)]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        got = hard_negatives(spark.createDataFrame(rows, ROWS)).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sorted(map(tuple, got)) == by_hand(rows)
+
+
 def test_no_rows_and_no_partners(spark):
     assert hard_negatives(spark.createDataFrame([], ROWS)).count() == 0
     assert hard_negatives(spark.createDataFrame([(0, [1.0], 1)], ROWS)).count() == 0

@@ -67,13 +67,6 @@ def ecef(lat: str, lon: str) -> Column:
     return F.expr(ecef_sql(lat, lon))
 
 
-def chord_squared(p: str, q: str) -> Column:
-    """Squared straight-line distance between two ``ecef`` struct columns."""
-    p, q = _ref(p), _ref(q)
-    terms = [f"({q}.{k} - {p}.{k}) * ({q}.{k} - {p}.{k})" for k in "xyz"]
-    return F.expr(" + ".join(terms))
-
-
 def _let(var: str, fields: dict[str, str], body: str) -> str:
     """SQL binding ``var`` to a struct of ``fields`` inside ``body`` (each field computed once)."""
     struct = ", ".join(f"'{k}', {v}" for k, v in fields.items())

@@ -1,6 +1,6 @@
 """Spatial joins on the WGS-84 ellipsoid without comparing every pair.
 
-Both operators bucket points into cubes of Earth-centred coordinates and join
+The operators bucket points into cubes of Earth-centred coordinates and join
 on the cube key, so each query point only meets targets in its own and the 26
 surrounding cubes. Because a chord is never longer than the geodesic, a target
 outside those cubes is farther than one cube side:
@@ -8,13 +8,13 @@ outside those cubes is farther than one cube side:
 * :func:`nearest_target` starts with cubes about twice the targets' spacing
   and keeps only answers that lie within one cube side (they are provably the
   nearest); the other query points are retried with cubes twice as large,
-  until cubes span the Earth. The query table is checkpointed once to
-  reliable storage so its row ids are stable, and each round's retries are
-  checkpointed too, so the plan stays linear in the rounds and a lost
-  executor recomputes at most one round.
+  until cubes span the Earth. Targets, the smaller side, are listed under the
+  27 cubes around them, so a query reads one list and is never copied or
+  sorted by distance. Each round is checkpointed to reliable storage, so the
+  plan stays linear in the rounds.
 * :func:`pairs_within` uses cubes of the search radius and one join.
 
-Targets are broadcast when their row count is under ``broadcast_max_rows``
+The lists are broadcast when they hold under ``broadcast_max_rows`` targets
 (counted, not estimated); above it the join is a shuffle join on the cube key,
 where adaptive execution splits cubes holding many query points.
 """
@@ -24,13 +24,12 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.geo import (
     EARTH_SPAN_M,
     cell_of,
-    chord_squared,
     ecef,
     ecef_sql,
     neighbour_cells,
@@ -87,14 +86,11 @@ def nearest_target(
     with a point. Nearness is ranked by chord length, which orders points as
     the geodesic does at regional scale; exact ties go to ``order_col``.
     """
-    spark = queries.sparkSession
-    ensure_checkpoint_dir(spark)
-
-    # Stable row ids: the query table is written once to reliable storage.
-    q = queries.withColumn("_qid", F.monotonically_increasing_id()).checkpoint()
+    ensure_checkpoint_dir(queries.sparkSession)
+    winner = [*payload_cols, target_lat, target_lon]
     t = (
         targets.filter(F.col(target_lat).isNotNull() & F.col(target_lon).isNotNull())
-        .select(*group_cols, order_col, *payload_cols, target_lat, target_lon)
+        .select(*dict.fromkeys([*group_cols, order_col, *winner]))
         .withColumn("_tp", ecef(target_lat, target_lon))
         .persist()
     )
@@ -104,67 +100,36 @@ def nearest_target(
         *[F.min(f"_tp.{k}").alias(f"lo_{k}") for k in "xyz"],
         *[F.max(f"_tp.{k}").alias(f"hi_{k}") for k in "xyz"],
     ).first()
-    n_targets = stats["n"] if stats else 0
-    if start_m is None:
-        start_m = _start_size(stats)
-    t_groups = t.select(*group_cols).distinct()
-
-    remaining = (
-        q.filter(F.col(query_lat).isNotNull() & F.col(query_lon).isNotNull())
-        .join(t_groups, group_cols, "left_semi")
-        .select("_qid", *group_cols, ecef(query_lat, query_lon).alias("_qp"))
+
+    # Queries without a point, or without a target in their group, are answered by nulls at once.
+    has_point = F.col(query_lat).isNotNull() & F.col(query_lon).isNotNull()
+    remaining = queries.withColumn("_qp", F.when(has_point, ecef(query_lat, query_lon))).join(
+        t.select(*group_cols, F.lit(True).alias("_any")).distinct(), group_cols, "left"
     )
 
-    rounds: list[DataFrame] = []
-    size = float(start_m)
-    while n_targets:
-        last = size >= EARTH_SPAN_M
-        cand = remaining.withColumn("_cell", F.explode(neighbour_cells("_qp", size)))
-        cubes = _maybe_broadcast(
-            t.withColumn("_cell", cell_of("_tp", size)), n_targets, broadcast_max_rows
-        )
-        # A left join keeps queries whose cubes hold no target; they rank last and retry.
-        pairs = cand.join(cubes, [*group_cols, "_cell"], "left").withColumn(
-            "_d2", chord_squared("_qp", "_tp")
-        )
-        # The best pair per query is a min over (distance, tie-break, payload):
-        # a hash aggregation that combines map-side, so only about one row per
-        # query is shuffled, not one per candidate cube. No target sorts last.
-        best = F.min(F.struct(
-            F.coalesce(F.col("_d2"), F.lit(float("inf"))).alias("d2"),
-            F.col(order_col).alias("o"),
-            *[F.col(c).alias(c) for c in payload_cols],
-            F.col(target_lat).alias(target_lat), F.col(target_lon).alias(target_lon),
-        )).alias("_b")
-        found = F.col("_b.d2") < float("inf")
-        if not last:
-            found = found & (F.col("_b.d2") <= size * size)
-        top = (
-            pairs.groupBy("_qid", *group_cols, "_qp").agg(best)
-            .select("_qid", *group_cols, "_qp",
-                    *[F.col(f"_b.{c}").alias(c) for c in payload_cols],
-                    F.col(f"_b.{target_lat}").alias(target_lat),
-                    F.col(f"_b.{target_lon}").alias(target_lon),
-                    found.alias("_found"))
-            .persist()
-        )
-        rounds.append(top.filter("_found").select("_qid", *payload_cols, target_lat, target_lon))
-        if last:
-            break
-        # Both the answers and the retries come from ``top`` alone, so the plan grows
-        # linearly with the rounds; the retries are written out to cut the lineage.
-        remaining = top.filter(~F.col("_found")).select("_qid", *group_cols, "_qp").checkpoint()
-        if remaining.isEmpty():
-            break
-        size *= 2
+    def candidate(x: Column) -> Column:
+        dx, dy, dz = (x["_tp"][k] - F.col("_qp")[k] for k in "xyz")
+        return F.struct((dx * dx + dy * dy + dz * dz).alias("d2"), x["_order"].alias("o"), *[x[c].alias(c) for c in winner])
 
-    if not rounds:
-        empty = t.select(*payload_cols, target_lat, target_lon).limit(0)
-        rounds = [empty.withColumn("_qid", F.lit(None).cast("long"))]
-    winners = reduce(DataFrame.unionByName, rounds)
-    out = q.join(winners, "_qid", "left")
-    out = with_geodesic_distance(out, query_lat, query_lon, target_lat, target_lon)
-    return out.drop("_qid", target_lat, target_lon)
+    done: list[DataFrame] = []
+    size = float(start_m or _start_size(stats))
+    while not done or not remaining.isEmpty():
+        cubes = t.withColumn("_cell", F.explode(neighbour_cells("_tp", size))).groupBy(*group_cols, "_cell").agg(
+            F.collect_list(F.struct("_tp", F.col(order_col).alias("_order"), *winner)).alias("_near"))
+        cubes = _maybe_broadcast(cubes, 27 * stats["n"], broadcast_max_rows)
+        # Each query meets one row, that of its own cube, so queries are neither copied nor grouped.
+        best = remaining.withColumn("_cell", cell_of("_qp", size)).join(cubes, [*group_cols, "_cell"], "left").withColumn(
+            "_b", F.array_min(F.transform("_near", candidate)))
+        near = F.col("_b.d2") <= size * size
+        settled = F.col("_qp").isNull() | F.col("_any").isNull() | near | F.lit(size >= EARTH_SPAN_M)
+        found = F.when(F.col("_b.d2") < float("inf"), F.col("_b"))
+        # Written out, so that the plan stays linear in the rounds.
+        ranked = best.select(*queries.columns, "_qp", "_any", found.alias("_b"), F.coalesce(settled, F.lit(False)).alias("_done")).checkpoint()
+        done.append(ranked.filter("_done").select(*queries.columns, *[F.col("_b")[c].alias(c) for c in winner]))
+        remaining = ranked.filter("not _done").drop("_b", "_done")
+        size *= 2
+    out = with_geodesic_distance(reduce(DataFrame.unionByName, done), query_lat, query_lon, target_lat, target_lon)
+    return out.drop(target_lat, target_lon)
 
 
 def nearest_few(queries: DataFrame, targets: DataFrame, group_cols: list[str], id_col: str, order_col: str, k: int,

@@ -38,8 +38,10 @@ def nearest_of_sets(sites: DataFrame, sets: DataFrame) -> DataFrame:
     """
     distinct = sets.groupBy("station_set").agg(F.first("stations").alias("stations"))
     targets = distinct.select("station_set", F.inline("stations"))
+    # Sites alone are small and would stay in one task, which their pairs with all sets outgrow.
+    spread = sites.repartition(sites.sparkSession.sparkContext.defaultParallelism, "site_name")
     return nearest_target(
-        sites.crossJoin(distinct.select("station_set")), targets,
+        spread.crossJoin(distinct.select("station_set")), targets,
         group_cols=["station_set"],
         payload_cols=["station_id", "station_name", "station_pos"],
         order_col="station_pos",

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from footfall.functions.geo import with_geodesic_distance
 from footfall.jobs import geocode as geo_jobs
 from footfall.jobs import rainfall as rain_jobs
+from footfall.operators import nearest as nearest_module
 from footfall.operators.nearest import nearest_target, pairs_within
+from footfall.plans.rainfall import nearest_of_sets
 from tests.compare import data_dir
 from tests.geodesy import vincenty
 
@@ -121,3 +123,16 @@ def test_pairs_within_equals_brute_force(spark):
 def test_nearby_sites_are_symmetric_and_within_a_kilometre(spark):
     got = geo_jobs.nearby_sites(spark, data_dir("sf0.01")).collect()
     assert all(r.site_a < r.site_b and r.distance_m <= 1000.0 for r in got)
+
+
+def test_the_nearest_search_copies_targets_alone_and_spreads_the_queries(spark, monkeypatch):
+    copied = []
+    plain = nearest_module.neighbour_cells
+    monkeypatch.setattr(nearest_module, "neighbour_cells", lambda point, size: copied.append(point) or plain(point, size))
+    sites = spark.range(40).selectExpr("concat('s', id) as site_name", "1.3 + id / 1000 as latitude", "103.8D as longitude").coalesce(1)
+    stations = "array(named_struct('station_pos', 0L, 'station_id', 'a', 'station_name', 'A', 't_latitude', 1.3D, 't_longitude', 103.8D))"
+    sets = spark.range(3).selectExpr("cast(id as string) as station_set", f"{stations} as stations")
+    found = nearest_of_sets(sites, sets)
+    assert found.filter("station_id = 'a'").count() == 120
+    assert set(copied) == {"_tp"}
+    assert found.select(F.spark_partition_id()).distinct().count() > 1

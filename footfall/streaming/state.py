@@ -20,7 +20,7 @@ from footfall.plans.warehouse import OCCUPANCY_TABLE
 from footfall.sources.lake import read_table_or_empty, write_partitions
 from footfall.sources.schemas import OCCUPANCY_LAKE
 from footfall.streaming.common import (
-    append_new_rows, file_stream, replace_partitions_staged, run_until_caught_up,
+    adaptive, append_new_rows, file_stream, gathered, replace_partitions_staged, run_until_caught_up,
 )
 
 SITE_BUCKETS = 64
@@ -38,7 +38,7 @@ def _typed(stream: DataFrame) -> DataFrame:
 def _upsert(updates: DataFrame, table_path: str, keys: list[str], partition_col: str) -> None:
     """Replace the rows of ``keys`` present in ``updates``, rewriting only their partitions."""
     spark = updates.sparkSession
-    updates = updates.persist()
+    updates = gathered(updates)
     parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
     # Null keys and days match null ones: their rows are replaced and kept like all others.
     touched = F.col(partition_col).isin([p for p in parts if p is not None])
@@ -78,7 +78,7 @@ def stream_latest_occupancy(spark: SparkSession, landing: str, table_path: str,
         _upsert(updates, table_path, ["site_name"], "site_bucket")
 
     writer = (
-        latest.writeStream.outputMode("update").foreachBatch(write_batch)
+        latest.writeStream.outputMode("update").foreachBatch(adaptive(write_batch))
         .option("checkpointLocation", checkpoint)
     )
     run_until_caught_up(writer)
@@ -113,9 +113,9 @@ def stream_site_day_summary(spark: SparkSession, landing: str, table_path: str,
                 F.avg("occupancy_pct").alias("mean_pct"),
             )
         )
-        write_partitions(summary.withColumn("part_day", F.col("day")), table_path, ["part_day"])
+        write_partitions(summary.withColumn("part_day", F.col("day")).hint("rebalance", "part_day"), table_path, ["part_day"])
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(adaptive(write_batch)).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
 
 
@@ -146,7 +146,7 @@ def stream_crowding_alerts(spark: SparkSession, landing: str, table_path: str,
         _upsert(updates, table_path, ["site_name", "day"], "part_day")
 
     writer = (
-        first.writeStream.outputMode("update").foreachBatch(write_batch)
+        first.writeStream.outputMode("update").foreachBatch(adaptive(write_batch))
         .option("checkpointLocation", checkpoint)
     )
     run_until_caught_up(writer)

@@ -72,3 +72,12 @@ def test_day_summary_counts_copies_once_and_keeps_rows_without_a_day(spark, tmp_
     assert {tuple(r) for r in got.collect()} == {
         ("a", dt.date(2024, 3, 4), 3, 2, 45.0), ("a", None, 1, 1, 10.0), ("b", None, 1, 0, None)}
     assert got.count() == 3
+
+
+def test_a_batch_writes_one_file_to_each_bucket_of_the_latest_table(spark, tmp_path):
+    landing, table = str(tmp_path / "in"), tmp_path / "table"
+    _land(spark, landing, "f1", [(f"site {i}", "10", "2024-03-04 07:00:00") for i in range(400)])
+    state.stream_latest_occupancy(spark, f"{landing}/*", str(table), str(tmp_path / "ckpt"))
+    files = [len(list(bucket.glob("*.parquet"))) for bucket in table.glob("site_bucket=*")]
+    assert len(files) > 32 and set(files) == {1}
+    assert spark.read.parquet(str(table)).count() == 400

@@ -14,7 +14,7 @@ from footfall.plans import capture as cap
 from footfall.plans.warehouse import OCCUPANCY_TABLE, RAINFALL_TABLE, TableSpec
 from footfall.sources.lake import write_partitions
 from footfall.sources.schemas import CAPACITY_PAGES, OCCUPANCY_LAKE, RAINFALL_LAKE
-from footfall.streaming.common import append_new_rows, file_stream, run_until_caught_up
+from footfall.streaming.common import adaptive, append_new_rows, file_stream, run_until_caught_up
 
 
 def _merge_writer(stream: DataFrame, spec: TableSpec, table_path: str, checkpoint: str):
@@ -22,7 +22,7 @@ def _merge_writer(stream: DataFrame, spec: TableSpec, table_path: str, checkpoin
         append_new_rows(batch, table_path, spec.columns, spec.partition_col,
                         spec.partition_of, spec.stored_schema)
 
-    return stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    return stream.writeStream.foreachBatch(adaptive(merge_batch)).option("checkpointLocation", checkpoint)
 
 
 def stream_occupancy_merge(spark: SparkSession, landing: str, table_path: str,
@@ -60,5 +60,5 @@ def stream_page_capture(spark: SparkSession, landing: str, table_path: str, reje
                         spec.partition_of, spec.stored_schema)
         cards.unpersist()
 
-    writer = stream.writeStream.foreachBatch(capture_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(adaptive(capture_batch)).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)

@@ -10,7 +10,7 @@ from footfall.operators import responses as rsp
 from footfall.plans import rainfall as rf
 from footfall.sources.lake import read_table_or_empty, write_partitions
 from footfall.sources.schemas import RAIN_RESPONSES
-from footfall.streaming.common import file_stream, replace_partitions_staged, run_until_caught_up
+from footfall.streaming.common import adaptive, file_stream, replace_partitions_staged, run_until_caught_up
 
 
 def stream_rain_responses(spark: SparkSession, landing: str, venues: DataFrame,
@@ -42,5 +42,5 @@ def stream_rain_responses(spark: SparkSession, landing: str, venues: DataFrame,
         daily = rf.site_rainfall(venues, responses).withColumn("part_date", F.col("run_date"))
         replace_partitions_staged(daily, output_path, ["part_date"])
 
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(adaptive(process)).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)

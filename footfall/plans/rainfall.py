@@ -105,18 +105,19 @@ def site_rainfall(venues: DataFrame, responses: DataFrame, match_on: str = "name
     reads = rsp.readings(valid).filter(F.col("station_id").isNotNull()).select(
         "run_date", "station_id", "value", tm.round_to_slot("reading_ts").alias("slot"),
     ).distinct()
+    # Both sides are distinct, so what they join to is too; it is far larger than either.
     if match_on == "id":
-        rows = assigned.join(reads, ["run_date", "station_id"], "left")
+        rows = assigned.distinct().join(reads, ["run_date", "station_id"], "left")
         keys = ["run_date", "site_name", "nearest_station", "station_id"]
     elif match_on == "name":
         names = usable_stations(lists).select(
             "run_date", "station_id", F.col("station_name").alias("nearest_station")).distinct()
         reads = names.join(reads, ["run_date", "station_id"]).drop("station_id").distinct()
-        rows = assigned.join(reads, ["run_date", "nearest_station"], "left")
+        rows = assigned.drop("station_id").distinct().join(reads, ["run_date", "nearest_station"], "left")
         keys = ["run_date", "site_name", "nearest_station"]
     else:
         raise ValueError("match_on must be 'name' or 'id'")
-    return rows.select(*keys, "value", "slot").distinct()
+    return rows.select(*keys, "value", "slot")
 
 
 def answered_days(responses: DataFrame) -> DataFrame:

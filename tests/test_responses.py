@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from footfall.operators import responses as rsp
 from footfall.plans import rainfall as rf
 
@@ -86,6 +88,20 @@ def test_a_silent_or_unusable_namesake_adds_no_row(spark):
                    ("nowhere", None, None, None)}
 
 
+@pytest.mark.parametrize("match_on", ["name", "id"])
+def test_site_rainfall_is_distinct_before_the_join(spark, match_on):
+    # One site listed at two points that share a station: its rows come once, without comparing all joined rows.
+    body = _body(STATIONS, [("2024-03-04T09:00:00+08:00", [("S1", 1.0), ("S1", 1.0), ("S1", 2.0)])])
+    responses = spark.createDataFrame([(DAY, dt.datetime(2024, 3, 4, 9, i), body) for i in (0, 1)],
+                                      "run_date date, requested_at timestamp_ntz, body string")
+    venues = spark.createDataFrame([("site", 1.3001, 103.8001), ("site", 1.3002, 103.8001)],
+                                   "site_name string, latitude double, longitude double")
+    rain = rf.site_rainfall(venues, responses, match_on)
+    assert sorted(r.value for r in rain.collect()) == [1.0, 2.0]
+    above_join = rain._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "Aggregate" not in above_join
+
+
 def test_fallback_takes_the_nearest_station_that_reported_in_the_slot(spark):
     venues = spark.createDataFrame([("site", 1.3001, 103.8001), ("nowhere", None, None)],
                                    "site_name string, latitude double, longitude double")

@@ -2,10 +2,10 @@
 
 A page is read into lines, one for each block of text. Lines in menus, headers,
 footers, sidebars, notices, adverts, forms and comments go by their element or
-its class. Where a page marks its article, the lines there are the main text.
-Where it doesn't, the page is compared with the one of the nearest URL on its
-host: the lines of their longest common subsequence are the site's, not the
-page's, and go.
+its class. Every page is compared with the one of the nearest URL on its host:
+the lines of their longest common subsequence are the site's, not the page's, and
+go, unless a marked article holds them. So text outside the article, such as a
+headline above it, stays where it is the page's own.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.exchange import with_rows
@@ -44,10 +44,10 @@ FURNITURE = {
 
 
 class Page(NamedTuple):
-    """The lines of a page; ``marked`` when they are those of an article."""
+    """The lines of a page, and for each whether a marked article holds it."""
 
     lines: list[str]
-    marked: bool
+    marked: list[bool]
 
 
 class Reader(HTMLParser):
@@ -108,8 +108,7 @@ def read_page(html: str) -> Page:
     reader.feed(html)
     reader.close()
     reader.end_line()
-    article = [line for line, marked in reader.lines if marked]
-    return Page(article or [line for line, _ in reader.lines], bool(article))
+    return Page([line for line, _ in reader.lines], [marked for _, marked in reader.lines])
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -131,11 +130,57 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(page: Page, neighbour: Page | None) -> str:
-    """The lines that are the page's own; all of them where its neighbour is a copy."""
-    if page.marked or neighbour is None:
-        return "\n".join(page.lines)
-    shared = common_lines(page.lines, neighbour.lines)
-    return "\n".join([x for i, x in enumerate(page.lines) if i not in shared] or page.lines)
+    """The lines of the page's article and those its neighbour lacks; all lines where neither tells any apart.
+
+    Without a neighbour, an article's lines are the text.
+    """
+    shared = common_lines(page.lines, neighbour.lines) if neighbour else range(len(page.lines))
+    return "\n".join([x for i, x in enumerate(page.lines) if page.marked[i] or i not in shared] or page.lines)
+
+
+def nearest(place: str, others: list[tuple[str, Page]]) -> Page | None:
+    """The page among ``others`` on the same host that shares most of its URL with ``place``."""
+    host = place.partition("/")[0]
+    same = [(len(commonprefix([place, other])), page) for other, page in others if other.partition("/")[0] == host]
+    return max(same, key=lambda x: x[0])[1] if same else None
+
+
+def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's first and last page, with the number of its first row."""
+    first = last = None
+    for batch in batches:
+        if len(batch):
+            last = batch.select(["at", "place", "html"]).slice(len(batch) - 1).to_pylist()[0]
+            first = first or batch.select(["at", "place", "html"]).slice(0, 1).to_pylist()[0]
+    if first:
+        page = pa.struct({"place": pa.string(), "html": pa.string()})
+        ends = [pa.array([{"place": x["place"], "html": x["html"]}], page) for x in (first, last)]
+        yield pa.record_batch([pa.array([first["at"]], pa.int64()), *ends], ["at", "first", "last"])
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Main texts of a task's pages; its first row brings the pages before and after the task's own."""
+    def read(page: dict | None) -> list[tuple[str, Page]]:
+        return [(page["place"], read_page(page["html"] or ""))] if page else []
+
+    def texts(rows: pa.Array, around: list[tuple[str, Page]], first: int) -> pa.RecordBatch:
+        found = [main_text(page, nearest(place, around[max(0, i - 1) : i] + around[i + 1 : i + 2]))
+                 for i, (place, page) in enumerate(around[first : first + len(rows)], first)]
+        return pa.record_batch({"row": rows, "main_text": pa.array(found, pa.string())})
+
+    rows, before, pages, after = None, [], [], []
+    for batch in batches:
+        if not len(batch):
+            continue
+        new = [(p, read_page(h.as_py() or "")) for p, h in zip(batch["place"].to_pylist(), batch["html"])]
+        if rows is None:
+            before, after = read(batch["before"][0].as_py()), read(batch["after"][0].as_py())
+        else:
+            yield texts(rows, before + pages + new[:1], len(before))
+            before = pages[-1:]
+        rows, pages = batch["row"], new
+    if rows is not None:
+        yield texts(rows, before + pages + after, len(before))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -144,32 +189,19 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     Blocks are joined by one line end, with white space inside them as single
     spaces. A null page has an empty text. Pages are sorted by host and path
     over all tasks, so a large host takes many; a page compares itself with
-    whichever of the pages next to it there shares more of its URL.
+    whichever of the pages next to it there shares more of its URL. Tasks pass
+    each other the pages at their ends.
     """
     place = F.regexp_extract(F.lower(F.coalesce(F.col(url), F.lit(""))), r"^(?:[a-z]+:)?/*([^/?#]*)([^?#]*)", 0)
     others = [F.col(f"`{c}`") for c in pages.columns if c != html]
     rows = pages.select(F.struct(*others).alias("row"), F.col(html).cast("string").alias("html"), F.regexp_replace(place, "^(?:[a-z]+:)?/*", "").alias("place"))
-    dealt = rows.repartitionByRange("place", F.xxhash64("row")).sortWithinPartitions("place")
-
-    def nearest(place: str, others: list[tuple[str, Page]]) -> Page | None:
-        host = place.partition("/")[0]
-        same = [(len(commonprefix([place, other])), page) for other, page in others if other.partition("/")[0] == host]
-        return max(same, key=lambda x: x[0])[1] if same else None
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: list[tuple[str, Page]] = []
-        for batch in batches:
-            places = batch["place"].to_pylist()
-            read = [(p, read_page(h.as_py() or "")) for p, h in zip(places, batch["html"])]
-            around = before + read
-            texts = [
-                main_text(page, None if page.marked else nearest(place, around[max(0, i - 1) : i] + around[i + 1 : i + 2]))
-                for i, (place, page) in enumerate(read, len(before))
-            ]
-            before = read[-1:]
-            yield pa.record_batch({"row": batch["row"], "main_text": pa.array(texts, pa.string())})
-
-    return dealt.mapInArrow(extract, with_rows(rows, "main_text string"))
+    dealt = rows.repartitionByRange("place", F.xxhash64("row")).sortWithinPartitions("place").withColumn("at", F.monotonically_increasing_id())
+    page = "struct<place: string, html: string>"
+    # Two pages a task, so one window over all of them is small.
+    tasks = Window.orderBy("at")
+    beside = dealt.mapInArrow(_ends, f"at long, first {page}, last {page}").select(
+        "at", F.lag("last").over(tasks).alias("before"), F.lead("first").over(tasks).alias("after"))
+    return dealt.join(F.broadcast(beside), "at", "left").mapInArrow(_extract, with_rows(rows, "main_text string"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,30 @@ def test_lines_of_the_site_go_where_no_article_is_marked(spark):
     assert (got[1], got[2]) in [("Fog\nFerry late", "Sun\nFerry early")]
 
 
+def test_marked_pages_are_compared_too(spark):
+    marked = "<div>The Pier Gazette</div><h1>{}</h1><article><p>{}</p><p>By our staff</p></article><div>Printed daily</div>"
+    rows = [(1, "http://b.example/1", marked.format("Fog", "No ferry")), (2, "http://b.example/2", marked.format("Sun", "All ferries"))]
+    assert texts(spark, rows) == {1: "Fog\nNo ferry\nBy our staff", 2: "Sun\nAll ferries\nBy our staff"}
+    rows[1] = (2, "http://b.example/2", PLAIN.format("Sun", "All ferries"))
+    assert texts(spark, rows) == {1: "Fog\nNo ferry\nBy our staff", 2: "Sun\nAll ferries"}
+
+
+def test_neighbours_in_other_tasks_and_batches(spark):
+    rows = [(i, f"http://b.example/{i:02}", PLAIN.format(f"Day {i}", f"Ferry {i}")) for i in range(20)]
+    expected = {i: f"Day {i}\nFerry {i}" for i in range(20)}
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+            assert texts(spark, rows) == expected
+        spark.conf.set("spark.sql.shuffle.partitions", "20")
+        assert texts(spark, rows) == expected
+    finally:
+        for k, v in {**before, "spark.sql.shuffle.partitions": "8"}.items():
+            spark.conf.set(k, v)
+
+
 def test_odd_pages_and_columns(spark):
     rows = [(1, None, None), (2, "", ""), (3, "x", "<p>cut off <b>he"), (4, "x", "</div></p>a<nav>b"), (5, "x", "<b>" * 3000 + "deep" + "</i>" * 3000), (6, "y", "1 < 2 &lt; 3 &bogus; <")]
     got = texts(spark, rows)
